@@ -1,0 +1,38 @@
+"""Presence and emptiness tests for fields of parsed payload items."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructType
+
+
+def is_empty_value(value: Column, data_type) -> Column:
+    """True when a value is null, '' , the number 0, an empty array or map."""
+    test = value.isNull()
+    if isinstance(data_type, StringType):
+        test = test | (value == F.lit(""))
+    elif isinstance(data_type, NumericType):
+        test = test | (value == F.lit(0))
+    elif isinstance(data_type, (ArrayType, MapType)):
+        test = test | (F.size(value) == 0)
+    elif isinstance(data_type, StructType):
+        # A struct is empty only when it is null; one with keys is not empty.
+        pass
+    return test
+
+
+def json_value_is_empty(raw_json: Column) -> Column:
+    """Emptiness of a JSON value kept as raw text: null, "", 0, [] or {}."""
+    trimmed = F.trim(raw_json)
+    numeric = trimmed.try_cast("double")
+    return (
+        raw_json.isNull()
+        | (trimmed == F.lit("null"))
+        | (trimmed == F.lit('""'))
+        | (trimmed == F.lit("[]"))
+        | (trimmed == F.lit("{}"))
+        | (F.regexp_like(trimmed, F.lit(r"^\[\s*\]$")))
+        | (F.regexp_like(trimmed, F.lit(r"^\{\s*\}$")))
+        | (numeric.isNotNull() & (numeric == F.lit(0.0)))
+    )
