@@ -101,6 +101,11 @@ def with_event_date(posts: DataFrame) -> DataFrame:
     return posts.withColumn("event_date", F.to_date(F.col("created_at_utc")))
 
 
+def load_batch(raw: DataFrame) -> DataFrame:
+    """Landed records as a posts-table batch: cleaned, one row per id, dated."""
+    return with_event_date(clean_raw_posts(raw))
+
+
 def filter_recent_text(raw: DataFrame, as_of, days: int = 5) -> DataFrame:
     """Keep raw records whose ISO creation time falls on a UTC date on or
     after ``as_of - days``; unparsable or null times drop."""

@@ -35,32 +35,36 @@ def _lowered(posts: DataFrame) -> DataFrame:
 
 
 def enrich(posts: DataFrame, lexicon: DataFrame, keep_benign: bool = True,
-           entries=None) -> DataFrame:
+           entries=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (post, lexicon entry hit); with ``keep_benign`` a post
     with no hit gives one row with null category, keyword and severity.
 
     Columns: id, source, content, created_at_utc, category, keyword, severity.
     ``entries`` may carry a lexicon already collected (a stream fixes it at
-    start-up); otherwise it is read from ``lexicon``.
+    start-up); otherwise it is read from ``lexicon``. Columns named in
+    ``carry`` pass through after the enrichment columns.
     """
     if entries is None:
         entries = lexicon_entries(lexicon)
     if entries is None:
-        return _enrich_by_join(posts, lexicon, keep_benign)
-    base = _lowered(posts.select(*POST_COLUMNS))
+        return _enrich_by_join(posts, lexicon, keep_benign, carry)
+    keep = [*POST_COLUMNS, *carry]
+    base = _lowered(posts.select(*keep))
     matches = keyword_matches(F.col("_lc"), entries)
     # Exploding the expression directly (not a named array column) keeps
     # Catalyst from adding a size(...) > 0 filter that would match twice.
     explode = F.explode_outer if keep_benign else F.explode
-    return base.select(*POST_COLUMNS, explode(matches).alias("_m")).select(
+    return base.select(*keep, explode(matches).alias("_m")).select(
         *POST_COLUMNS,
         F.col("_m.category").alias("category"),
         F.col("_m.keyword").alias("keyword"),
         F.col("_m.severity").alias("severity"),
+        *carry,
     )
 
 
-def _enrich_by_join(posts: DataFrame, lexicon: DataFrame, keep_benign: bool) -> DataFrame:
+def _enrich_by_join(posts: DataFrame, lexicon: DataFrame, keep_benign: bool,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Join form of the match for lexicons too large to inline."""
     entries = (
         lexicon.select("category", F.col("pattern").alias("keyword"), "severity")
@@ -72,10 +76,10 @@ def _enrich_by_join(posts: DataFrame, lexicon: DataFrame, keep_benign: bool) ->
     ).first()[0] or 0
     if size > MAX_BROADCAST_LEXICON_BYTES:
         raise ValueError(f"lexicon of about {size} bytes is too large to broadcast")
-    base = _lowered(posts.select(*POST_COLUMNS))
+    base = _lowered(posts.select(*POST_COLUMNS, *carry))
     condition = (F.length("_lc") > 0) & F.col("_lc").contains(F.col("_needle"))
     joined = base.join(F.broadcast(entries), condition, "left" if keep_benign else "inner")
-    return joined.select(*ENRICHED_COLUMNS)
+    return joined.select(*ENRICHED_COLUMNS, *carry)
 
 
 def threats_only(enriched: DataFrame) -> DataFrame:

@@ -83,15 +83,10 @@ def quarantine_rejected_records(spark: SparkSession, tables_dir: str) -> DataFra
     return table
 
 
-def load_batch(raw: DataFrame) -> DataFrame:
-    """Landed records as a posts-table batch: cleaned, one row per id, dated."""
-    return cleaning.with_event_date(cleaning.clean_raw_posts(raw))
-
-
 def ingest_into(spark: SparkSession, table_path: str, raw: DataFrame, staging_dir: str) -> dict:
     """Load landed records into the posts table at ``table_path``: create
     it partitioned by ``event_date`` when absent, else merge on id."""
-    batch, observed = count_rows(load_batch(raw), "posts_batch")
+    batch, observed = count_rows(cleaning.load_batch(raw), "posts_batch")
     result = create_or_upsert(spark, table_path, batch, staging_dir)
     log.info("posts load: %s rows ready to load", observed.get.get("rows"))
     return result
@@ -119,7 +114,7 @@ def ingest_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changed_posts_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned landed posts that are new to the posts table or differ from
     their stored row."""
-    batch = load_batch(_raw(spark, tables_dir))
+    batch = cleaning.load_batch(_raw(spark, tables_dir))
     return changed_posts(batch, read_table(spark, tables_dir, "post_store"))
 
 
