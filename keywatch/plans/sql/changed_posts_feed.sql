@@ -9,7 +9,10 @@ batch as (
   select id, source, author, article_url, title, short_description, created_at_utc, tags, content,
     cast(timezone('UTC', created_at_utc) as date) as event_date
   from (select *, row_number() over (
-          partition by id order by landed_at desc, created_at_utc desc nulls last, content desc) as rn
+          partition by id order by landed_at desc, created_at_utc desc nulls last, content desc,
+            -- remaining ties: the greatest remaining columns, nulls last
+            source desc nulls last, author desc nulls last, article_url desc nulls last,
+            title desc nulls last, short_description desc nulls last, tags desc nulls last) as rn
         from typed) where rn = 1
 )
 select b.*, case when p.id is null then 'insert' else 'update' end as change

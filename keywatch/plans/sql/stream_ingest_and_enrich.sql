@@ -10,7 +10,10 @@ with typed as (
 batch as (
   select id, source, content, created_at_utc
   from (select *, row_number() over (
-          partition by id order by landed_at desc, created_at_utc desc nulls last, content desc) as rn
+          partition by id order by landed_at desc, created_at_utc desc nulls last, content desc,
+            -- remaining ties: the greatest remaining columns, nulls last
+            source desc nulls last, author desc nulls last, article_url desc nulls last,
+            title desc nulls last, short_description desc nulls last, tags desc nulls last) as rn
         from typed) where rn = 1
 ),
 lex as (select distinct category, pattern, severity from threat_terms),

@@ -14,7 +14,11 @@ parsed as (
   from items
 ),
 forum as (
-  select * from (
+  select crawl_id, page, cast(i - 1 as integer) as pos,
+    (arr[i]->'data'->>'id') as id,
+    (arr[i]->'data'->>'selftext') as selftext,
+    try_cast(arr[i]->'data'->>'created_utc' as double) as created_utc
+  from (
     select crawl_id, page, from_json(body->'data'->'children', '["json"]') as arr
     from listing_pages where source = 'threadboard'
   ), unnest(range(1, coalesce(len(arr), 0) + 1)) as t(i)
@@ -26,12 +30,10 @@ valid as (
   from parsed
   where type_of = 'article' and url is not null and url <> '' and published_at is not null and published_at <> ''
   union all
-  select 'threadboard', crawl_id, page, cast(i - 1 as integer), arr[i]->'data'->>'id',
-    cast(make_timestamp(cast(round(cast(arr[i]->'data'->>'created_utc' as double) * 1000000) as bigint)) as date)
+  select 'threadboard', crawl_id, page, pos, id,
+    cast(make_timestamp(cast(round(created_utc * 1000000) as bigint)) as date)
   from forum
-  where arr[i]->'data'->>'selftext' is not null and arr[i]->'data'->>'selftext' <> ''
-    and cast(arr[i]->'data'->>'created_utc' as double) is not null
-    and cast(arr[i]->'data'->>'created_utc' as double) <> 0
+  where selftext is not null and selftext <> '' and created_utc is not null and created_utc <> 0
 ),
 first_stale as (
   select crawl_id, min(page * 1000000 + pos) as first_key from valid
