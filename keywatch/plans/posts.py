@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywatch.operators import cleaning
 from keywatch.operators.merging import changed_posts
+from keywatch.functions.times import as_instant, timestamp_literal
 from keywatch.plans.settings import AS_OF, COLLECTION_DAYS, MIN_CONTENT_LENGTH
 from keywatch.schemas import POST_SCHEMA
 from keywatch.session import new_run_dir, use_utc
-from keywatch.sources.store import count_rows, create_or_upsert, write_partitioned
+from keywatch.sources.store import create_or_upsert, write_partitioned
 from keywatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -83,12 +85,13 @@ def quarantine_rejected_records(spark: SparkSession, tables_dir: str) -> DataFra
     return table
 
 
-def ingest_into(spark: SparkSession, table_path: str, raw: DataFrame, staging_dir: str) -> dict:
+def ingest_into(spark: SparkSession, table_path: str, raw: DataFrame, staging_dir: str,
+                stage_batch: bool = True, exists: bool | None = None) -> dict:
     """Load landed records into the posts table at ``table_path``: create
     it partitioned by ``event_date`` when absent, else merge on id."""
-    batch, observed = count_rows(cleaning.load_batch(raw), "posts_batch")
-    result = create_or_upsert(spark, table_path, batch, staging_dir)
-    log.info("posts load: %s rows ready to load", observed.get.get("rows"))
+    result = create_or_upsert(spark, table_path, cleaning.load_batch(raw), staging_dir,
+                              stage_batch=stage_batch, exists=exists)
+    log.info("posts load: %d rows ready to load", result["rows"])
     return result
 
 
@@ -107,7 +110,7 @@ def ingest_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_raw_posts")
     table = f"{run}/posts"
     seed_posts_table(spark, tables_dir, table)
-    ingest_into(spark, table, raw, f"{run}/staging")
+    ingest_into(spark, table, raw, f"{run}/staging", exists=True)
     return spark.read.schema(POST_SCHEMA).parquet(table)
 
 
@@ -136,8 +139,12 @@ def ingest_landings_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = {r["landing_date"]: r for r in cleaning.landing_row_counts(raw).collect()}
     rows = []
     for day in days:
-        landed = raw.where(F.to_date("landed_at") == F.lit(day))
-        result = ingest_into(spark, table, landed, f"{run}/staging/{day.isoformat()}")
+        # A range on the landing instant, which the Parquet scan can push down.
+        start = timestamp_literal(as_instant(day))
+        end = timestamp_literal(as_instant(day + timedelta(days=1)))
+        landed = raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+        result = ingest_into(spark, table, landed, f"{run}/staging/{day.isoformat()}",
+                             stage_batch=False, exists=True)
         rows.append((day, counts[day]["rows_landed"], result["rows"], result["new"], result["replaced"]))
     return spark.createDataFrame(
         rows, "landing_date date, rows_landed bigint, rows_loaded bigint, new_ids bigint, replaced_ids bigint"

@@ -36,28 +36,22 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _spread(df: DataFrame, partition_column: str, key: str) -> DataFrame:
-    # Range-partition on (date, key): a date holding a large share of all
-    # rows is split across tasks by key instead of landing in one task, and
-    # each task still writes few date folders.
-    return df.repartitionByRange(partition_column, key)
+def _spread(df: DataFrame, partition_column: str) -> DataFrame:
+    # A rebalance on the partition column lets adaptive execution split a
+    # date holding a large share of all rows across several tasks and merge
+    # small dates, so each date gets few, reasonably sized files.
+    return df.hint("rebalance", partition_column)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN,
                       key: str = "id", mode: str = "errorifexists") -> None:
     """Create a table partitioned by ``partition_column``."""
-    _spread(df, partition_column, key).write.mode(mode).partitionBy(partition_column).parquet(path)
-
-
-def count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row count that is filled in by the next action on the
-    returned frame, without a separate pass over the data."""
-    observation = Observation(name)
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+    _spread(df, partition_column).write.mode(mode).partitionBy(partition_column).parquet(path)
 
 
 def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str,
-                     key: str = "id", partition_column: str = PARTITION_COLUMN) -> dict:
+                     key: str = "id", partition_column: str = PARTITION_COLUMN,
+                     stage_batch: bool = True, exists: bool | None = None) -> dict:
     """Create the partitioned table at ``path`` from ``batch`` when absent,
     else merge ``batch`` into it on ``key``, replacing whole rows.
 
@@ -67,60 +61,73 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
     partition left without rows is overwritten with an empty file.
 
     The new partition contents are staged under ``staging_dir`` first, so
-    no write overwrites a path its own plan reads. Returns counts of the
-    batch rows, new keys and replaced keys.
+    no write overwrites a path its own plan reads. ``batch`` is itself
+    written there first unless ``stage_batch`` is off (for a batch that is
+    cheap to recompute). ``exists`` skips the existence check when the
+    caller knows whether the table is there. Returns counts of the batch rows, new keys and
+    replaced keys.
     """
-    staged_batch = f"{staging_dir}/batch-{uuid.uuid4().hex[:8]}"
-    batch.write.parquet(staged_batch)
-    batch = spark.read.parquet(staged_batch)
-
-    if not table_exists(spark, path):
-        write_partitioned(batch, path, partition_column, key)
-        rows = batch.count()
+    if stage_batch:
+        staged_batch = f"{staging_dir}/batch-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(staged_batch)
+        batch = spark.read.schema(batch.schema).parquet(staged_batch)
+
+    if exists is None:
+        exists = table_exists(spark, path)
+    if not exists:
+        written = Observation("created")
+        write_partitioned(batch.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_column, key)
+        rows = written.get["rows"]
         return {"rows": rows, "new": rows, "replaced": 0}
 
-    target = spark.read.parquet(path)
+    target = spark.read.schema(batch.schema).parquet(path)
     batch_keys = batch.select(key)
-    # Old locations of replaced keys: only the key and partition columns of
-    # the table are read, and adaptive execution broadcasts the batch keys
-    # when they are small.
+    # One small job gives the batch's dates and the old dates of the keys it
+    # replaces: only the key and partition columns of the table are read,
+    # and adaptive execution broadcasts the batch keys when they are small.
     old = target.select(key, partition_column).join(batch_keys, key, "left_semi")
-    stats = old.agg(F.count(F.lit(1)).alias("replaced")).first()
-    replaced = stats["replaced"]
-
-    affected = [
-        r[partition_column]
-        for r in batch.select(partition_column)
-        .unionByName(old.select(partition_column))
-        .distinct()
+    dated = (
+        batch.select(partition_column, F.lit(True).alias("_new"))
+        .unionByName(old.select(partition_column, F.lit(False).alias("_new")))
+        .groupBy(partition_column, "_new")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .collect()
-    ]
+    )
+    batch_dates = {r[partition_column]: r["rows"] for r in dated if r["_new"]}
+    old_dates = {r[partition_column]: r["rows"] for r in dated if not r["_new"]}
+    rows = sum(batch_dates.values())
+    replaced = sum(old_dates.values())
+    affected = set(batch_dates) | set(old_dates)
     dates = [d for d in affected if d is not None]
     in_affected = F.col(partition_column).isin(dates) if dates else F.lit(False)
-    if any(d is None for d in affected):
+    if None in affected:
         in_affected = in_affected | F.col(partition_column).isNull()
 
     kept = target.where(in_affected).join(batch_keys, key, "left_anti")
     rewritten = kept.unionByName(batch.select(*target.columns))
+    written = Observation("rewritten_partitions")
+    rewritten = rewritten.observe(written, F.collect_set(partition_column).alias("dates"),
+                                  F.count_if(F.col(partition_column).isNull()).alias("nulls"))
     staged_parts = f"{staging_dir}/partitions-{uuid.uuid4().hex[:8]}"
     write_partitioned(rewritten, staged_parts, partition_column, key)
+    present = set(written.get["dates"])
+    if written.get["nulls"]:
+        present.add(None)
 
-    staged = spark.read.parquet(staged_parts)
     (
-        staged.write.mode("overwrite")
+        spark.read.parquet(staged_parts)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
     )
-    present = {r[partition_column] for r in staged.select(partition_column).distinct().collect()}
     emptied = [d for d in affected if d not in present]
     if emptied:
-        data_schema = staged.drop(partition_column).schema
+        data_schema = target.drop(partition_column).schema
         for value in emptied:
             folder = NULL_PARTITION if value is None else value.isoformat()
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
                 f"{path}/{partition_column}={folder}"
             )
-    rows = batch.count()
     log.info("upsert into %s: %d rows, %d replaced, %d partitions rewritten", path, rows, replaced, len(affected))
     return {"rows": rows, "new": rows - replaced, "replaced": replaced}
