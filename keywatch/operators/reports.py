@@ -136,3 +136,59 @@ def approx_daily_threat_ratio_by_post(enriched: DataFrame, lg_config_k: int = HL
         "source",
         F.when(total > 0, threats / total).otherwise(F.lit(0.0)).alias("threat_ratio"),
     )
+
+
+def top_threat_authors(posts: DataFrame, lexicon: DataFrame, top: int = 10) -> DataFrame:
+    """Per source, the ``top`` authors with the most posts hitting any
+    lexicon entry (ties by author name), with their total posts.
+
+    Each post is flagged once without exploding its hits, and authors are
+    aggregated before ranking, so a prolific account (a bot writing a large
+    share of all posts) is reduced map-side instead of moving whole.
+    """
+    from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
+
+    entries = lexicon_entries(lexicon)
+    if entries is None:
+        raise ValueError("lexicon too large to inline")
+    flagged = posts.select(
+        "source",
+        "author",
+        (F.size(keyword_matches(lower_text(F.col("content")), entries)) > 0).alias("_threat"),
+    )
+    per_author = flagged.groupBy("source", "author").agg(
+        F.count_if("_threat").alias("threat_posts"),
+        F.count(F.lit(1)).alias("total_posts"),
+    )
+    window = Window.partitionBy("source").orderBy(
+        F.col("threat_posts").desc(), F.col("author").asc_nulls_last()
+    )
+    return (
+        per_author.where(F.col("threat_posts") > 0)
+        .withColumn("rank", F.row_number().over(window))
+        .where(F.col("rank") <= top)
+        .select("source", "author", "threat_posts", "total_posts", "rank")
+    )
+
+
+def rolling_weekly_threat_counts(enriched: DataFrame, days: int = 7) -> DataFrame:
+    """Per category and day with hits: that day's hit rows and the sum over
+    the trailing ``days`` calendar days (the day included).
+
+    The window runs over daily aggregates (one row per category and day),
+    never over hit rows.
+    """
+    daily = (
+        threats_only(enriched)
+        .where(F.col("created_at_utc").isNotNull())
+        .groupBy(event_date(), "category")
+        .agg(F.count(F.lit(1)).alias("threat_count"))
+    )
+    window = (
+        Window.partitionBy("category")
+        .orderBy(F.unix_date("event_date"))
+        .rangeBetween(-(days - 1), 0)
+    )
+    return daily.withColumn("threat_count_7d", F.sum("threat_count").over(window)).orderBy(
+        "category", "event_date"
+    )

@@ -74,3 +74,17 @@ def approx_daily_threat_posts(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_daily_threat_ratio_by_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated share of threat posts per day and source, from sketches."""
     return reports.approx_daily_threat_ratio_by_post(enriched_posts(spark, tables_dir))
+
+
+def top_threat_authors(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Per source, the authors with the most stored posts hitting the lexicon."""
+    use_utc(spark)
+    return reports.top_threat_authors(
+        read_table(spark, tables_dir, "post_store"), read_table(spark, tables_dir, "threat_terms"), top
+    )
+
+
+def rolling_weekly_threat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily hits per category with their trailing seven-day sum, from fresh
+    enrichment of the stored posts."""
+    return reports.rolling_weekly_threat_counts(enriched_posts(spark, tables_dir))
