@@ -43,26 +43,20 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One whole row per ``key``: the greatest by ``order`` (each ascending,
-    nulls counting as smallest), then by the row's other columns.
-
-    Implemented as ``max`` over a struct, which Spark aggregates partially on
-    the map side: a key holding a large share of all rows is reduced before
-    the shuffle instead of being sent whole to one task as a window would.
+def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One whole row per ``key``: the greatest by the ``order`` columns
+    (compared in turn, nulls counting as smallest), then by the row's other
+    columns in their order.
+
+    Implemented as ``max`` over a struct of the row, which Spark aggregates
+    partially on the map side: a key holding a large share of all rows is
+    reduced before the shuffle instead of being sent whole to one task as a
+    window would. Each column appears once in the struct.
     """
     columns = df.columns
-    rest = [F.col(c) for c in columns if c != key]
-    ordered = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*rest).alias("_row"),
-    )
-    return (
-        df.groupBy(key)
-        .agg(F.max(ordered).alias("_best"))
-        .select(key, "_best._row.*")
-        .select(*columns)
-    )
+    rest = [c for c in columns if c != key and c not in order]
+    ordered = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    return df.groupBy(key).agg(F.max(ordered).alias("_best")).select(key, "_best.*").select(*columns)
 
 
 def dedup_landed(raw: DataFrame) -> DataFrame:
@@ -70,9 +64,7 @@ def dedup_landed(raw: DataFrame) -> DataFrame:
     the greater creation text, then the greater content (code-point order),
     nulls losing. Rows with a null id are not records and drop."""
     return latest_per_key(
-        raw.where(F.col("id").isNotNull()),
-        "id",
-        [F.col("landed_at"), F.col("created_at_utc"), F.col("content")],
+        raw.where(F.col("id").isNotNull()), "id", ["landed_at", "created_at_utc", "content"]
     )
 
 
@@ -89,9 +81,7 @@ def clean_raw_posts(raw: DataFrame) -> DataFrame:
         "created_at_utc", parse_iso_instant(F.col("created_at_utc"))
     )
     best = latest_per_key(
-        typed.select(*POST_FIELDS, "landed_at"),
-        "id",
-        [F.col("landed_at"), F.col("created_at_utc"), F.col("content")],
+        typed.select(*POST_FIELDS, "landed_at"), "id", ["landed_at", "created_at_utc", "content"]
     )
     return best.select(*POST_FIELDS)
 

@@ -4,7 +4,6 @@ threat counts, writing every intermediate table on the way."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keywatch.operators import collectors
 from keywatch.operators.cleaning import drop_incomplete, latest_per_key, with_event_date
@@ -40,11 +39,7 @@ def raw_to_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_collected(records: DataFrame) -> DataFrame:
     """Collected records to one post per id: null id or content drops; the
     latest creation time wins (nulls last), ties to the greater content."""
-    return latest_per_key(
-        drop_incomplete(records).select(*POST_FIELDS),
-        "id",
-        [F.col("created_at_utc"), F.col("content")],
-    )
+    return latest_per_key(drop_incomplete(records).select(*POST_FIELDS), "id", ["created_at_utc", "content"])
 
 
 def payloads_to_daily_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF,
