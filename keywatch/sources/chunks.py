@@ -78,6 +78,29 @@ def read_raw_chunks(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_landed_json(spark: SparkSession, glob: str) -> DataFrame:
+    """Landed JSON array files (one array of post records per file) with a
+    declared schema, ``chunk_file`` and ``corrupt``.
+
+    A truncated file cannot be parsed; Spark keeps it as one row whose post
+    fields are all null, flagged ``corrupt`` here rather than silently
+    dropped later with the incomplete records.
+    """
+    schema = CHUNK_ELEMENT_SCHEMA.add("_corrupt_record", "string")
+    rows = (
+        spark.read.schema(schema)
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(glob)
+    )
+    return rows.select(
+        *POST_FIELDS,
+        F.col("_metadata.file_path").alias("chunk_file"),
+        F.col("_corrupt_record").isNotNull().alias("corrupt"),
+    )
+
+
 def read_chunk_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed chunks as records with typed creation times."""
     return read_raw_chunks(spark, path).select(
