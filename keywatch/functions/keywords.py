@@ -31,20 +31,17 @@ def lexicon_entries(lexicon: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list
     """Distinct (category, pattern, severity) entries, or None when there are
     more than ``limit`` of them.
 
-    At most ``limit + 1`` rows ever reach the driver.
+    At most ``4 * limit + 1`` rows reach the driver; a lexicon with more raw
+    rows is de-duplicated by Spark first.
     """
-    rows = (
-        lexicon.select("category", "pattern", "severity")
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
+    columns = lexicon.select("category", "pattern", "severity")
+    rows = columns.limit(4 * limit + 1).collect()
+    if len(rows) > 4 * limit:
+        rows = columns.distinct().limit(limit + 1).collect()
+    entries = {(r["category"], r["pattern"], r["severity"]) for r in rows}
+    if len(entries) > limit:
         return None
-    return sorted(
-        ((r["category"], r["pattern"], r["severity"]) for r in rows),
-        key=entry_sort_key,
-    )
+    return sorted(entries, key=entry_sort_key)
 
 
 def entry_sort_key(entry: Entry):
