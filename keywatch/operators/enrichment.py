@@ -1,10 +1,10 @@
 """Keyword enrichment of posts against a lexicon, and lexicon curation.
 
 The lexicon is small configuration data: its distinct entries are collected
-once (at most ``MAX_INLINE_ENTRIES + 1`` rows reach the driver) and inlined as
-literals, so matching is one JVM-side projection over the posts with no
-shuffle and no Python. A lexicon beyond that size is matched with a
-broadcast nested-loop join on the same substring condition.
+once and inlined as literals, so matching is one JVM-side projection over
+the posts with no shuffle and no Python. A lexicon beyond
+``MAX_INLINE_ENTRIES`` is matched with an Aho-Corasick automaton in an Arrow
+UDF and joined back to its entries by index.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keywatch.functions import automaton
 from keywatch.functions.keywords import (
     MAX_INLINE_ENTRIES,
     entry_sort_key,
@@ -65,20 +66,41 @@ def enrich(posts: DataFrame, lexicon: DataFrame, keep_benign: bool = True,
 
 def _enrich_by_join(posts: DataFrame, lexicon: DataFrame, keep_benign: bool,
                     carry: tuple[str, ...] = ()) -> DataFrame:
-    """Join form of the match for lexicons too large to inline."""
+    """Matching for lexicons too large to inline.
+
+    Each post's hits are found in one pass with an Aho-Corasick automaton
+    (entry indices), then joined to the entries by index: an equi-join with
+    the entry table broadcast after a size check. Without the automaton
+    library the substring condition itself is the (nested-loop) join.
+    """
+    spark = posts.sparkSession
     entries = (
         lexicon.select("category", F.col("pattern").alias("keyword"), "severity")
         .distinct()
         .withColumn("_needle", lower_text(F.col("keyword")))
     )
     size = entries.select(
-        F.sum(F.length("keyword") * 2 + F.length("category") + F.coalesce(F.length("severity"), F.lit(0)) + 64)
+        F.sum(F.length("keyword") * 3 + F.length("category") + F.coalesce(F.length("severity"), F.lit(0)) + 64)
     ).first()[0] or 0
     if size > MAX_BROADCAST_LEXICON_BYTES:
         raise ValueError(f"lexicon of about {size} bytes is too large to broadcast")
     base = _lowered(posts.select(*POST_COLUMNS, *carry))
-    condition = (F.length("_lc") > 0) & F.col("_lc").contains(F.col("_needle"))
-    joined = base.join(F.broadcast(entries), condition, "left" if keep_benign else "inner")
+    if not automaton.available():
+        condition = (F.length("_lc") > 0) & F.col("_lc").contains(F.col("_needle"))
+        joined = base.join(F.broadcast(entries), condition, "left" if keep_benign else "inner")
+        return joined.select(*ENRICHED_COLUMNS, *carry)
+    # The entries are bounded by the size check above; number them here.
+    rows = sorted((tuple(r) for r in entries.collect()), key=lambda r: entry_sort_key(r[:3]))
+    indexed = spark.createDataFrame(
+        [(i, c, k, s) for i, (c, k, s, _) in enumerate(rows)],
+        "_entry int, category string, keyword string, severity string",
+    )
+    shared = spark.sparkContext.broadcast([r[3] for r in rows])
+    explode = F.explode_outer if keep_benign else F.explode
+    hits = base.select(
+        *POST_COLUMNS, *carry, explode(automaton.matched_entries(F.col("_lc"), shared)).alias("_entry")
+    )
+    joined = hits.join(F.broadcast(indexed), "_entry", "left")
     return joined.select(*ENRICHED_COLUMNS, *carry)
 
 
