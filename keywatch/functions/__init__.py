@@ -1,2 +1,2 @@
-"""Column-level building blocks: time parsing, emptiness tests, keyword
-matching and HTML extraction."""
+"""Column-level building blocks: time parsing, keyword matching (inlined
+or by automaton) and HTML extraction."""

@@ -13,7 +13,7 @@ whole-stage code generation with no Python worker and no join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +77,3 @@ def keyword_matches(lowered: Column, entries: Sequence[Entry]) -> Column:
         for category, pattern, severity in entries
     ]
     return F.filter(F.array(*hits), lambda m: m.isNotNull())
-
-
-def entries_as_rows(entries: Iterable[Entry]) -> list[dict]:
-    return [{"category": c, "pattern": p, "severity": s} for c, p, s in entries]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from keywatch.functions import automaton
 from keywatch.functions.keywords import (
-    MAX_INLINE_ENTRIES,
     entry_sort_key,
     keyword_matches,
     lexicon_entries,

@@ -82,7 +82,12 @@ def upsert_hit_store_keep_old(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reenrich_after_lexicon_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the enrichment table whole from all stored posts and the
-    current lexicon, overwriting the previous table."""
+    current lexicon, overwriting the previous table.
+
+    The job starts the table from the stored enrichment rows, then replaces
+    it as a whole; the new rows never read the table they replace.
+    """
     path = f"{new_run_dir(spark, 'reenrich_after_lexicon_change')}/enriched"
+    read_table(spark, tables_dir, "hit_store").write.parquet(path)
     overwrite_table(enriched_posts(spark, tables_dir), path)
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path)

@@ -48,11 +48,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, view: str | None
     if view:
         df.createOrReplaceTempView(view)
     return df
-
-
-def read_parquet_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Open a table this package wrote, by path."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
