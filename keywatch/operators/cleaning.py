@@ -43,8 +43,9 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One whole row per ``key``: the greatest by the ``order`` columns
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
+    """One whole row per ``key`` (a column or a list of columns): the
+    greatest by the ``order`` columns
     (compared in turn, nulls counting as smallest), then by the row's other
     columns in their order.
 
@@ -53,10 +54,11 @@ def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     reduced before the shuffle instead of being sent whole to one task as a
     window would. Each column appears once in the struct.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     columns = df.columns
-    rest = [c for c in columns if c != key and c not in order]
+    rest = [c for c in columns if c not in keys and c not in order]
     ordered = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    return df.groupBy(key).agg(F.max(ordered).alias("_best")).select(key, "_best.*").select(*columns)
+    return df.groupBy(*keys).agg(F.max(ordered).alias("_best")).select(*keys, "_best.*").select(*columns)
 
 
 def dedup_landed(raw: DataFrame) -> DataFrame:
@@ -68,22 +70,23 @@ def dedup_landed(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_raw_posts(raw: DataFrame) -> DataFrame:
+def clean_raw_posts(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Landed records to one typed post per id.
 
     Null id or content drops the record. The creation time is parsed from
     ISO 8601 text with an explicit zone; anything else becomes null and the
     record stays. Per id the latest landed record wins, ties to the later
     parsed time, then the greater content. Parsing happens before the
-    dedup, so ties compare instants rather than text.
+    dedup, so ties compare instants rather than text. Columns named in
+    ``per`` split the dedup (one post per id and value) and are kept.
     """
     typed = drop_incomplete(raw).withColumn(
         "created_at_utc", parse_iso_instant(F.col("created_at_utc"))
     )
     best = latest_per_key(
-        typed.select(*POST_FIELDS, "landed_at"), "id", ["landed_at", "created_at_utc", "content"]
+        typed.select(*per, *POST_FIELDS, "landed_at"), [*per, "id"], ["landed_at", "created_at_utc", "content"]
     )
-    return best.select(*POST_FIELDS)
+    return best.select(*per, *POST_FIELDS)
 
 
 def with_event_date(posts: DataFrame) -> DataFrame:
@@ -91,9 +94,10 @@ def with_event_date(posts: DataFrame) -> DataFrame:
     return posts.withColumn("event_date", F.to_date(F.col("created_at_utc")))
 
 
-def load_batch(raw: DataFrame) -> DataFrame:
-    """Landed records as a posts-table batch: cleaned, one row per id, dated."""
-    return with_event_date(clean_raw_posts(raw))
+def load_batch(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Landed records as a posts-table batch: cleaned, one row per id (and
+    value of the ``per`` columns), dated."""
+    return with_event_date(clean_raw_posts(raw, per))
 
 
 def filter_recent_text(raw: DataFrame, as_of, days: int = 5) -> DataFrame:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywatch.operators import cleaning
 from keywatch.operators.merging import changed_posts
-from keywatch.functions.times import as_instant, timestamp_literal
 from keywatch.plans.settings import AS_OF, COLLECTION_DAYS, MIN_CONTENT_LENGTH
 from keywatch.schemas import POST_SCHEMA
 from keywatch.session import new_run_dir, use_utc
@@ -125,27 +123,29 @@ def ingest_landings_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed records one UTC landing day at a time, each day merged
     into the table the day before left, and report per day what it changed.
 
-    The posts table is written after every day; each day's batch is a
-    filter on the landing date, so only that day's records are read.
+    Every day's batch is cleaned in one job and written partitioned by
+    landing day, so each day reads only its own partition; the posts table
+    is then merged and written after every day, in day order.
     """
     raw = _raw(spark, tables_dir)
     run = new_run_dir(spark, "ingest_landings_in_order")
     table = f"{run}/posts"
     seed_posts_table(spark, tables_dir, table)
-    days = sorted(
-        r["landing_date"]
-        for r in raw.select(F.to_date("landed_at").alias("landing_date")).distinct().collect()
+    landed = raw.withColumn("landing_date", F.to_date("landed_at"))
+    cleaning.load_batch(landed, per=("landing_date",)).write.partitionBy("landing_date").parquet(
+        f"{run}/batches"
     )
-    counts = {r["landing_date"]: r for r in cleaning.landing_row_counts(raw).collect()}
+    batches = spark.read.parquet(f"{run}/batches")
+    counts = {
+        r["landing_date"]: r["rows_landed"]
+        for r in landed.groupBy("landing_date").agg(F.count(F.lit(1)).alias("rows_landed")).collect()
+    }
     rows = []
-    for day in days:
-        # A range on the landing instant, which the Parquet scan can push down.
-        start = timestamp_literal(as_instant(day))
-        end = timestamp_literal(as_instant(day + timedelta(days=1)))
-        landed = raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
-        result = ingest_into(spark, table, landed, f"{run}/staging/{day.isoformat()}",
-                             stage_batch=False, exists=True)
-        rows.append((day, counts[day]["rows_landed"], result["rows"], result["new"], result["replaced"]))
+    for day in sorted(counts):
+        batch = batches.where(F.col("landing_date") == F.lit(day)).drop("landing_date")
+        result = create_or_upsert(spark, table, batch, f"{run}/staging/{day.isoformat()}",
+                                  stage_batch=False, exists=True)
+        rows.append((day, counts[day], result["rows"], result["new"], result["replaced"]))
     return spark.createDataFrame(
         rows, "landing_date date, rows_landed bigint, rows_loaded bigint, new_ids bigint, replaced_ids bigint"
     )
