@@ -73,6 +73,7 @@ def test_dedup_keeps_whole_rows(spark):
 
 
 def test_rejected_records_and_reasons(spark):
+    # A made-up row as a truncated chunk file leaves it: only file fields set.
     truncated = raw_row(None, None, None, None, tags=None, chunk_file="cut.json")
     rows = [truncated, raw_row(None, "s", None, "text"), raw_row("x", "s", None, None), raw_row("y", "s", None, "")]
     reasons = sorted(r["reason"] for r in rejected_records(raw_frame(spark, rows)).collect())

@@ -26,6 +26,7 @@ from keywatch.streaming.ingest import read_change_stream, run_ingest
 LEXICON = [("net", "botnet", "high"), ("net", "phish", None), ("vuln", "exploit", "medium")]
 
 
+# Posts, stored hits and landed records below are made up for the tests.
 def post(i, text, day):
     created = datetime(2024, 1, day, 12, 0) if day else None
     return (f"p{i}", "s", None, None, None, None, created, [], text, created.date() if created else None)
