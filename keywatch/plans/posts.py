@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keywatch.operators import cleaning
@@ -119,13 +119,60 @@ def changed_posts_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed_posts(batch, read_table(spark, tables_dir, "post_store"))
 
 
+def landing_day_plan(batches: DataFrame, stored: DataFrame) -> dict:
+    """For day-by-day loading: per landing day, the ids loaded, how many
+    were new to the table the earlier days left, and every date partition
+    the day touches (its posts' dates and the dates they move from).
+
+    One job over the cleaned day batches: each id's previous version is the
+    one loaded on its previous landing day, else its stored row.
+    """
+    history = Window.partitionBy("id").orderBy("landing_date")
+    versions = batches.select(
+        "landing_date",
+        "id",
+        "event_date",
+        F.lag("landing_date").over(history).alias("_prev_day"),
+        F.lag("event_date").over(history).alias("_prev_date"),
+    ).join(
+        stored.select("id", F.col("event_date").alias("_stored_date"), F.lit(True).alias("_stored")),
+        "id",
+        "left",
+    )
+    existed = F.col("_prev_day").isNotNull() | F.col("_stored").isNotNull()
+    old_date = F.when(F.col("_prev_day").isNotNull(), F.col("_prev_date")).otherwise(F.col("_stored_date"))
+    touched = versions.select(
+        "landing_date",
+        existed.alias("_existed"),
+        F.array_distinct(
+            F.array(F.col("event_date"), F.when(existed, old_date))
+        ).alias("_dates"),
+        F.col("event_date").isNull().alias("_null_new"),
+        (existed & old_date.isNull()).alias("_null_old"),
+    )
+    summary = touched.groupBy("landing_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_existed").alias("replaced"),
+        F.array_distinct(F.flatten(F.collect_list("_dates"))).alias("dates"),
+        F.max(F.col("_null_new") | F.col("_null_old")).alias("has_null"),
+    )
+    plan = {}
+    for r in summary.collect():
+        affected = {d for d in r["dates"] if d is not None}
+        if r["has_null"]:
+            affected.add(None)
+        plan[r["landing_date"]] = {"rows": r["rows"], "replaced": r["replaced"], "affected": affected}
+    return plan
+
+
 def ingest_landings_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed records one UTC landing day at a time, each day merged
     into the table the day before left, and report per day what it changed.
 
     Every day's batch is cleaned in one job and written partitioned by
-    landing day, so each day reads only its own partition; the posts table
-    is then merged and written after every day, in day order.
+    landing day, and one more job works out what each day will change; the
+    posts table is then merged and written after every day, in day order,
+    each day reading only its own batch partition.
     """
     raw = _raw(spark, tables_dir)
     run = new_run_dir(spark, "ingest_landings_in_order")
@@ -136,15 +183,20 @@ def ingest_landings_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run}/batches"
     )
     batches = spark.read.parquet(f"{run}/batches")
+    plan = landing_day_plan(batches, read_table(spark, tables_dir, "post_store"))
     counts = {
         r["landing_date"]: r["rows_landed"]
         for r in landed.groupBy("landing_date").agg(F.count(F.lit(1)).alias("rows_landed")).collect()
     }
     rows = []
     for day in sorted(counts):
+        known = plan.get(day)
+        if known is None:
+            rows.append((day, counts[day], 0, 0, 0))
+            continue
         batch = batches.where(F.col("landing_date") == F.lit(day)).drop("landing_date")
         result = create_or_upsert(spark, table, batch, f"{run}/staging/{day.isoformat()}",
-                                  stage_batch=False, exists=True)
+                                  stage_batch=False, exists=True, known=known)
         rows.append((day, counts[day], result["rows"], result["new"], result["replaced"]))
     return spark.createDataFrame(
         rows, "landing_date date, rows_landed bigint, rows_loaded bigint, new_ids bigint, replaced_ids bigint"

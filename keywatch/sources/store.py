@@ -51,7 +51,8 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str = PARTITIO
 
 def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str,
                      key: str = "id", partition_column: str = PARTITION_COLUMN,
-                     stage_batch: bool = True, exists: bool | None = None) -> dict:
+                     stage_batch: bool = True, exists: bool | None = None,
+                     known: dict | None = None) -> dict:
     """Create the partitioned table at ``path`` from ``batch`` when absent,
     else merge ``batch`` into it on ``key``, replacing whole rows.
 
@@ -64,7 +65,9 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
     no write overwrites a path its own plan reads. ``batch`` is itself
     written there first unless ``stage_batch`` is off (for a batch that is
     cheap to recompute). ``exists`` skips the existence check when the
-    caller knows whether the table is there. Returns counts of the batch rows, new keys and
+    caller knows whether the table is there, and ``known`` (``rows``,
+    ``replaced`` and the ``affected`` partition values) skips the job that
+    finds them when the caller has worked them out. Returns counts of the batch rows, new keys and
     replaced keys.
     """
     if stage_batch:
@@ -82,22 +85,26 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
 
     target = spark.read.schema(batch.schema).parquet(path)
     batch_keys = batch.select(key)
-    # One small job gives the batch's dates and the old dates of the keys it
-    # replaces: only the key and partition columns of the table are read,
-    # and adaptive execution broadcasts the batch keys when they are small.
-    old = target.select(key, partition_column).join(batch_keys, key, "left_semi")
-    dated = (
-        batch.select(partition_column, F.lit(True).alias("_new"))
-        .unionByName(old.select(partition_column, F.lit(False).alias("_new")))
-        .groupBy(partition_column, "_new")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .collect()
-    )
-    batch_dates = {r[partition_column]: r["rows"] for r in dated if r["_new"]}
-    old_dates = {r[partition_column]: r["rows"] for r in dated if not r["_new"]}
-    rows = sum(batch_dates.values())
-    replaced = sum(old_dates.values())
-    affected = set(batch_dates) | set(old_dates)
+    if known is not None:
+        rows, replaced, affected = known["rows"], known["replaced"], set(known["affected"])
+    else:
+        # One small job gives the batch's dates and the old dates of the
+        # keys it replaces: only the key and partition columns of the table
+        # are read, and adaptive execution broadcasts the batch keys when
+        # they are small.
+        old = target.select(key, partition_column).join(batch_keys, key, "left_semi")
+        dated = (
+            batch.select(partition_column, F.lit(True).alias("_new"))
+            .unionByName(old.select(partition_column, F.lit(False).alias("_new")))
+            .groupBy(partition_column, "_new")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .collect()
+        )
+        batch_dates = {r[partition_column]: r["rows"] for r in dated if r["_new"]}
+        old_dates = {r[partition_column]: r["rows"] for r in dated if not r["_new"]}
+        rows = sum(batch_dates.values())
+        replaced = sum(old_dates.values())
+        affected = set(batch_dates) | set(old_dates)
     dates = [d for d in affected if d is not None]
     in_affected = F.col(partition_column).isin(dates) if dates else F.lit(False)
     if None in affected:
