@@ -67,8 +67,8 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
     cheap to recompute). ``exists`` skips the existence check when the
     caller knows whether the table is there, and ``known`` (``rows``,
     ``replaced`` and the ``affected`` partition values) skips the job that
-    finds them when the caller has worked them out. Returns counts of the batch rows, new keys and
-    replaced keys.
+    finds them when the caller has worked them out. Returns counts of the
+    batch rows, new keys and replaced keys.
     """
     if stage_batch:
         staged_batch = f"{staging_dir}/batch-{uuid.uuid4().hex[:8]}"
@@ -105,6 +105,8 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
         rows = sum(batch_dates.values())
         replaced = sum(old_dates.values())
         affected = set(batch_dates) | set(old_dates)
+    if rows == 0:
+        return {"rows": 0, "new": 0, "replaced": 0}
     dates = [d for d in affected if d is not None]
     in_affected = F.col(partition_column).isin(dates) if dates else F.lit(False)
     if None in affected:
@@ -122,7 +124,8 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
         present.add(None)
 
     (
-        spark.read.parquet(staged_parts)
+        spark.read.schema(target.schema)
+        .parquet(staged_parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)

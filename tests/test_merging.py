@@ -104,3 +104,12 @@ def test_partitioned_upsert_moves_a_post_without_a_stale_copy(spark):
     third = create_or_upsert(spark, table, batch, f"{run}/staging")
     assert third["replaced"] == 3
     assert sorted_rows(spark.read.schema(POST_SCHEMA).parquet(table)) == table_rows
+
+
+def test_partitioned_upsert_of_an_empty_batch_changes_nothing(spark):
+    run = new_run_dir(spark, "test_empty_upsert")
+    table = f"{run}/posts"
+    create_or_upsert(spark, table, posts(spark, [post("a", T1, "x")]), f"{run}/staging")
+    empty = posts(spark, [post("a", T1, "x")]).where("false")
+    assert create_or_upsert(spark, table, empty, f"{run}/staging") == {"rows": 0, "new": 0, "replaced": 0}
+    assert [r["id"] for r in spark.read.schema(POST_SCHEMA).parquet(table).collect()] == ["a"]
