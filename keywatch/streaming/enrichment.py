@@ -26,14 +26,14 @@ VERSION_COLUMN = "load_seq"
 
 
 def enriched_stream(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Enrichment of a post stream with the lexicon collected once, now.
+    """Enrichment of a post stream with the lexicon collected once, now, so
+    it stays fixed for the life of the query (inlined, or for a large
+    lexicon a broadcast automaton and entry table).
 
     A ``load_seq`` column, when present, is carried through so that a
     micro-batch can keep only the newest version of each post.
     """
     entries = lexicon_entries(lexicon)
-    if entries is None:
-        raise ValueError("lexicon too large to fix in a streaming query")
     carry = (VERSION_COLUMN,) if VERSION_COLUMN in posts.columns else ()
     return enrich(posts, lexicon, keep_benign=True, entries=entries, carry=carry)
 
