@@ -147,15 +147,17 @@ def top_threat_authors(posts: DataFrame, lexicon: DataFrame, top: int = 10) -> D
     share of all posts) is reduced map-side instead of moving whole.
     """
     from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
+    from keywatch.operators.enrichment import match_keywords
 
     entries = lexicon_entries(lexicon)
-    if entries is None:
-        raise ValueError("lexicon too large to inline")
-    flagged = posts.select(
-        "source",
-        "author",
-        (F.size(keyword_matches(lower_text(F.col("content")), entries)) > 0).alias("_threat"),
-    )
+    if entries is not None:
+        threat = F.size(keyword_matches(lower_text(F.col("content")), entries)) > 0
+        flagged = posts.select("source", "author", threat.alias("_threat"))
+    else:
+        hit_ids = match_keywords(posts, lexicon).select("id").distinct().withColumn("_threat", F.lit(True))
+        flagged = posts.select("id", "source", "author").join(hit_ids, "id", "left").select(
+            "source", "author", F.coalesce("_threat", F.lit(False)).alias("_threat")
+        )
     per_author = flagged.groupBy("source", "author").agg(
         F.count_if("_threat").alias("threat_posts"),
         F.count(F.lit(1)).alias("total_posts"),
