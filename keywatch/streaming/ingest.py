@@ -6,9 +6,11 @@ table to find new or changed posts, which are appended to an append-only
 change folder, and then merged into the posts table on id. Files are read
 in arrival order, so a later landing replaces an earlier one.
 
-The change folder is partitioned by ``load_seq`` (the micro-batch id); a
-replayed batch overwrites its own partition only. A downstream stream reads
-the change folder and can order versions of a post by ``load_seq``.
+The change folder is partitioned by ``load_seq`` (the micro-batch id). A
+batch replayed after a failure keeps the change partition it already
+wrote, and its merge is idempotent, so replays neither lose nor double
+changes. A downstream stream reads the change folder and orders versions of
+a post by ``load_seq``.
 """
 
 from __future__ import annotations
@@ -38,17 +40,22 @@ def ingest_sink(table_path: str, changes_path: str, staging_dir: str):
         raw.write.parquet(f"{staging}/raw")
         landed = spark.read.schema(RAW_POST_SCHEMA).parquet(f"{staging}/raw")
         batch = load_batch(landed)
-        if table_exists(spark, table_path):
-            changes = changed_posts(batch, spark.read.schema(POST_SCHEMA).parquet(table_path))
-        else:
-            changes = batch.withColumn("change", F.lit("insert"))
-        (
-            changes.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION_COLUMN)
-            .parquet(changes_path)
-        )
+        # Changes are found against the table before this batch's merge and
+        # written before it. A replayed batch whose changes were already
+        # written keeps them: by then the merge may have happened, and
+        # comparing again would find fewer changes.
+        if not table_exists(spark, f"{changes_path}/{VERSION_COLUMN}={batch_id}"):
+            if table_exists(spark, table_path):
+                changes = changed_posts(batch, spark.read.schema(POST_SCHEMA).parquet(table_path))
+            else:
+                changes = batch.withColumn("change", F.lit("insert"))
+            (
+                changes.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(VERSION_COLUMN)
+                .parquet(changes_path)
+            )
         result = create_or_upsert(spark, table_path, batch, f"{staging}/merge")
         log.info("ingest batch %d: %d posts loaded, %d replaced", batch_id, result["rows"], result["replaced"])
 

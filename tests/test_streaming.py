@@ -137,3 +137,19 @@ def test_streaming_ingest_then_enrichment(spark):
     assert [r for r in got if r[0] == "p0"] == [("p0", "s", "edited again, calm", datetime(2024, 1, 30, 10), None, None, None)]
     assert [r[4:6] for r in got if r[0] == "p9"] == [("vuln", "exploit")]
     assert len([r for r in got if r[0] == "zz"]) == 2
+
+
+def test_ingest_batch_replayed_after_its_merge_keeps_its_changes(spark):
+    from keywatch.streaming.ingest import ingest_sink
+
+    posts, _, _ = frames(spark)
+    run = new_run_dir(spark, "test_ingest_replay")
+    posts_table, changes = f"{run}/posts", f"{run}/changes"
+    write_partitioned(posts, posts_table)
+    landed = spark.createDataFrame([raw(0, "edited", 1), raw(20, "new one", 1)], RAW_POST_SCHEMA)
+    sink = ingest_sink(posts_table, changes, f"{run}/staging")
+    sink(landed, 0)
+    first = sorted_rows(spark.read.parquet(changes))
+    sink(landed, 0)
+    assert sorted_rows(spark.read.parquet(changes)) == first
+    assert sorted(r["change"] for r in spark.read.parquet(changes).collect()) == ["insert", "update"]
