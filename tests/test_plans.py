@@ -54,3 +54,23 @@ def test_dedup_aggregates_partially(spark, tables_root):
     plan = formatted(posts.clean_raw_posts(spark, f"{tables_root}/sf0.01"))
     assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2
     assert "Window" not in plan
+
+
+def test_upsert_reads_only_touched_dates_and_key_columns(spark):
+    from datetime import date, datetime
+
+    from keywatch.operators.cleaning import with_event_date
+    from keywatch.session import new_run_dir
+    from keywatch.sources.store import write_partitioned
+
+    rows = [(f"p{i}", "s", None, None, None, None, datetime(2024, 1, 1 + i % 20), [], "x") for i in range(40)]
+    fields = "id string, source string, author string, article_url string, title string, " \
+             "short_description string, created_at_utc timestamp, tags array<string>, content string"
+    table = f"{new_run_dir(spark, 'test_upsert_plan')}/posts"
+    write_partitioned(with_event_date(spark.createDataFrame(rows, fields)), table)
+    target = spark.read.parquet(table)
+    touched = target.where(target.event_date.isin([date(2024, 1, 3)]))
+    partition_filters = formatted(touched).split("PartitionFilters:")[1].splitlines()[0]
+    assert "2024-01-03" in partition_filters
+    keys = target.select("id", "event_date")
+    assert "ReadSchema: struct<id:string>" in formatted(keys)
