@@ -315,11 +315,13 @@ ARCHIVE_ITEM_TYPE = ArrayType(
 
 
 def paragraphs_udf(container: str = "div#article-body"):
+    """The paragraph extractor as an Arrow UDF, marked non-deterministic so
+    the optimizer never duplicates the parse into a pushed-down filter."""
     @F.pandas_udf(StringType())
     def extract(html: pd.Series) -> pd.Series:
         return html.map(lambda h: paragraphs_text(h, container))
 
-    return extract
+    return extract.asNondeterministic()
 
 
 def extract_paragraphs(html: Column, container: str = "div#article-body") -> Column:
@@ -340,6 +342,11 @@ def _blog_page(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"author": authors, "tags": tags, "datetime": datetimes, "content": contents})
 
 
+# Marked non-deterministic so that the optimizer never copies a parse into a
+# filter pushed below it: each page is parsed exactly once per query.
+_blog_page = _blog_page.asNondeterministic()
+
+
 def extract_blog_page(html: Column) -> Column:
     """One parse per blog page: struct of author, tags and datetime text
     (all null when any is missing) and the body text of the direct children
@@ -352,6 +359,9 @@ def _archive_items(html: pd.Series) -> pd.Series:
     return html.map(archive_articles)
 
 
+_archive_items = _archive_items.asNondeterministic()
+
+
 def extract_archive_items(html: Column) -> Column:
     """Array of (article_id, title, href, summary) for each listed article."""
     return _archive_items(html)
