@@ -52,9 +52,13 @@ def changed_posts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch posts that are new (``change='insert'``) or differ from their
     stored row in any column (``'update'``); equal rows drop.
 
-    Columns compare null-safely; arrays element by element.
+    Columns compare null-safely; arrays element by element. The stored
+    table is first cut down to the batch's ids with a semi join (the ids
+    are broadcast when small), so only those stored rows are shuffled for
+    the comparison.
     """
-    stored_cols = stored.select(*[F.col(c).alias(f"_s_{c}") for c in POST_TABLE_COLUMNS])
+    candidates = stored.join(batch.select("id"), "id", "left_semi")
+    stored_cols = candidates.select(*[F.col(c).alias(f"_s_{c}") for c in POST_TABLE_COLUMNS])
     joined = batch.select(*POST_TABLE_COLUMNS).join(
         stored_cols, F.col("id") == F.col("_s_id"), "left"
     )
