@@ -49,17 +49,44 @@ def enrich(posts: DataFrame, lexicon: DataFrame, keep_benign: bool = True,
     if entries is None:
         return _enrich_by_join(posts, lexicon, keep_benign, carry)
     keep = [*POST_COLUMNS, *carry]
-    base = _lowered(posts.select(*keep))
-    matches = keyword_matches(F.col("_lc"), entries)
-    # Exploding the expression directly (not a named array column) keeps
-    # Catalyst from adding a size(...) > 0 filter that would match twice.
-    explode = F.explode_outer if keep_benign else F.explode
-    return base.select(*keep, explode(matches).alias("_m")).select(
-        *POST_COLUMNS,
-        F.col("_m.category").alias("category"),
-        F.col("_m.keyword").alias("keyword"),
-        F.col("_m.severity").alias("severity"),
-        *carry,
+    # One boolean per entry, each substring test evaluated once per post;
+    # the array of hits (plus a benign marker when nothing hit) is then
+    # exploded and its null slots dropped. This keeps the whole projection,
+    # generator and filter inside whole-stage code generation.
+    present = F.coalesce(F.length("_lc") > 0, F.lit(False))
+    flags = [f"_h{i}" for i in range(len(entries))]
+    base = _lowered(posts.select(*keep)).select(
+        *keep,
+        *[
+            (present & F.col("_lc").contains(lower_text(F.lit(pattern)))).alias(flag)
+            for flag, (_, pattern, _) in zip(flags, entries)
+        ],
+    )
+    slots = [F.when(F.col(flag), _match_struct(*entry)) for flag, entry in zip(flags, entries)]
+    if keep_benign:
+        any_hit = F.lit(False)
+        for flag in flags:
+            any_hit = any_hit | F.col(flag)
+        slots.append(F.when(~any_hit, _match_struct(None, None, None)))
+    matches = F.array(*slots) if slots else F.array().cast(f"array<{MATCH_TYPE.simpleString()}>")
+    return (
+        base.select(*keep, F.explode(matches).alias("_m"))
+        .where(F.col("_m").isNotNull())
+        .select(
+            *POST_COLUMNS,
+            F.col("_m.category").alias("category"),
+            F.col("_m.keyword").alias("keyword"),
+            F.col("_m.severity").alias("severity"),
+            *carry,
+        )
+    )
+
+
+def _match_struct(category, keyword, severity):
+    return F.struct(
+        F.lit(category).cast("string").alias("category"),
+        F.lit(keyword).cast("string").alias("keyword"),
+        F.lit(severity).cast("string").alias("severity"),
     )
 
 
