@@ -25,6 +25,8 @@ def test_enrichment_has_no_python_and_lowers_once(spark, tables_root):
     assert "EvalPython" not in plan
     assert "Exchange" not in plan
     assert len(re.findall(r"lower\(content", plan)) == 1
+    # Scan, projections, generator and filter share one code-generated stage.
+    assert re.search(r"\(\d+\) Generate \[codegen id : 1\]", plan)
 
 
 def test_report_shuffles_carry_no_text(spark, tables_root):
