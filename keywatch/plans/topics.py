@@ -40,7 +40,8 @@ def topic_model(posts: DataFrame, k: int = TOPICS, vocabulary: int = VOCABULARY,
 
 def assign_topics(posts: DataFrame, k: int = TOPICS, top_terms: int = TOP_TERMS) -> DataFrame:
     """Each post with its most probable topic, that topic's weight, and the
-    topic's top terms."""
+    topic's top terms. A post with no term of the vocabulary (empty or
+    very short text) has a null topic."""
     model = topic_model(posts, k)
     vocab = model.stages[2].vocabulary
     lda = model.stages[3]
@@ -50,10 +51,11 @@ def assign_topics(posts: DataFrame, k: int = TOPICS, top_terms: int = TOP_TERMS)
     scored = model.transform(posts.where(F.col("content").isNotNull())).select(
         "id", vector_to_array("_topics").alias("_p")
     )
+    weight = F.array_max("_p")
     best = scored.select(
         "id",
-        F.array_max("_p").alias("topic_weight"),
-        (F.array_position("_p", F.array_max("_p")) - 1).cast("int").alias("topic"),
+        F.when(weight > 0, weight).alias("topic_weight"),
+        F.when(weight > 0, F.array_position("_p", weight) - 1).cast("int").alias("topic"),
     )
     return best.join(F.broadcast(topic_terms), "topic", "left").select("id", "topic", "topic_weight", "topic_terms")
 

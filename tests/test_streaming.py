@@ -153,3 +153,21 @@ def test_ingest_batch_replayed_after_its_merge_keeps_its_changes(spark):
     sink(landed, 0)
     assert sorted_rows(spark.read.parquet(changes)) == first
     assert sorted(r["change"] for r in spark.read.parquet(changes).collect()) == ["insert", "update"]
+
+
+def test_enrichment_on_the_default_trigger_picks_up_new_arrivals(spark):
+    posts, lexicon, hits = frames(spark)
+    run = new_run_dir(spark, "test_stream_continuous")
+    table, arrivals = f"{run}/enriched", f"{run}/arrivals"
+    seed_enriched_table(hits, table)
+    arrive(posts, 0, 2, arrivals)
+    query = run_enrichment(spark, arrivals, table, f"{run}/checkpoint", lexicon, f"{run}/staging",
+                           available_now=False)
+    try:
+        query.processAllAvailable()
+        arrive(posts, 1, 2, arrivals)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = upsert_matches(hits, enrich(posts, lexicon))
+    assert sorted_rows(read_enriched_table(spark, table)) == sorted_rows(expected)
