@@ -11,3 +11,6 @@ ARCHIVE_LAG_DAYS = 0
 MIN_CONTENT_LENGTH = 50
 REPORT_DAYS = 7
 LEXICON_DOC_NAME = "with_empty_category"
+# Files per micro-batch of the streaming jobs: a backlog is split into
+# bounded micro-batches instead of one that holds everything.
+STREAM_FILES_PER_TRIGGER = 1000

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keywatch.plans.settings import AS_OF, REPORT_DAYS
+from keywatch.plans.settings import AS_OF, REPORT_DAYS, STREAM_FILES_PER_TRIGGER
 from keywatch.schemas import POST_SCHEMA
 from keywatch.session import new_run_dir, use_utc
 from keywatch.sources.store import write_partitioned
@@ -41,6 +41,7 @@ def enrich_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run}/checkpoint",
         read_table(spark, tables_dir, "threat_terms"),
         f"{run}/staging",
+        max_files_per_trigger=STREAM_FILES_PER_TRIGGER,
     )
     return read_enriched_table(spark, table)
 
@@ -56,6 +57,7 @@ def _ingest_stage(spark: SparkSession, tables_dir: str, run: str) -> tuple[str,
         changes,
         f"{run}/checkpoints/ingest",
         f"{run}/staging/ingest",
+        max_files_per_trigger=STREAM_FILES_PER_TRIGGER,
     )
     return posts_table, changes
 
@@ -78,7 +80,9 @@ def stream_ingest_and_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, changes = _ingest_stage(spark, tables_dir, run)
     table = f"{run}/enriched"
     seed_enriched_table(read_table(spark, tables_dir, "hit_store"), table)
-    stream = enriched_stream(read_change_stream(spark, changes), read_table(spark, tables_dir, "threat_terms"))
+    stream = enriched_stream(
+        read_change_stream(spark, changes, STREAM_FILES_PER_TRIGGER), read_table(spark, tables_dir, "threat_terms")
+    )
     query = start_batches(
         stream, enrichment_sink(table, f"{run}/staging/enrich"), f"{run}/checkpoints/enrich"
     )
@@ -87,7 +91,7 @@ def stream_ingest_and_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = read_file_stream(spark, table_glob(tables_dir, "post_store"), POST_SCHEMA)
+    posts = read_file_stream(spark, table_glob(tables_dir, "post_store"), POST_SCHEMA, STREAM_FILES_PER_TRIGGER)
     return enriched_stream(posts, read_table(spark, tables_dir, "threat_terms"))
 
 
