@@ -29,7 +29,9 @@ FORUM_AUDIT_FIELDS = ["id", "author", "title", "permalink", "selftext", "created
 
 
 def _pages_of(pages: DataFrame, source: str) -> DataFrame:
-    return pages.where(F.col("source") == F.lit(source))
+    # Rows equal in (crawl_id, page) are copies of one fetched page (a page
+    # fetched again); keep one so each listed item appears once per page.
+    return pages.where(F.col("source") == F.lit(source)).dropDuplicates(["crawl_id", "page"])
 
 
 def parse_article_listing(pages: DataFrame) -> DataFrame:

@@ -96,3 +96,13 @@ def test_audit_counts_absent_and_empty(spark):
     assert got[("threadboard", "selftext")] == (0, 1)
     assert got[("threadboard", "author")] == (1, 0)
     assert len(got) == 14
+
+
+def test_a_page_fetched_twice_lists_its_items_once(spark):
+    body = json.dumps([article(10, FRESH), article(11, FRESH)])
+    rows = [
+        (1, "articlehub", "latest", 1, None, datetime(2026, 7, 1, 0, 0), body),
+        (1, "articlehub", "latest", 1, None, datetime(2026, 7, 1, 0, 5), body),
+    ]
+    parsed = listings.parse_article_listing(spark.createDataFrame(rows, LISTING_PAGE_SCHEMA)).collect()
+    assert sorted((r["page"], r["pos"]) for r in parsed) == [(1, 0), (1, 1)]
