@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
 from keywatch.functions.times import instant_window_start, timestamp_literal
-from keywatch.operators.enrichment import ENRICHED_COLUMNS, threats_only
+from keywatch.operators.enrichment import ENRICHED_COLUMNS, match_keywords, threats_only
 
 # DataSketches HLL register count (log2). 2^14 registers: about 0.8% relative
 # standard error; small sets are counted exactly in the sketch's list mode.
@@ -146,9 +147,6 @@ def top_threat_authors(posts: DataFrame, lexicon: DataFrame, top: int = 10) -> D
     aggregated before ranking, so a prolific account (a bot writing a large
     share of all posts) is reduced map-side instead of moving whole.
     """
-    from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
-    from keywatch.operators.enrichment import match_keywords
-
     entries = lexicon_entries(lexicon)
     if entries is not None:
         threat = F.size(keyword_matches(lower_text(F.col("content")), entries)) > 0

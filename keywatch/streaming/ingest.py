@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keywatch.operators.merging import POST_TABLE_COLUMNS, changed_posts
 from keywatch.operators.cleaning import load_batch
@@ -74,18 +75,16 @@ def run_ingest(spark: SparkSession, raw_path: str, table_path: str, changes_path
     return query
 
 
-def change_feed_schema():
-    """Schema of the change folder's files (the partition column excluded)."""
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    return StructType(POST_SCHEMA.fields + [StructField("change", StringType())])
+# The change folder: post rows with their kind of change, partitioned by the
+# micro-batch that loaded them.
+CHANGE_FEED_SCHEMA = StructType(
+    POST_SCHEMA.fields + [StructField("change", StringType()), StructField(VERSION_COLUMN, LongType())]
+)
 
 
 def read_change_stream(spark: SparkSession, changes_path: str, max_files_per_trigger: int | None = None):
     """The change folder as a stream of post versions with their ``load_seq``."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    schema = StructType(change_feed_schema().fields + [StructField(VERSION_COLUMN, LongType())])
+    schema = CHANGE_FEED_SCHEMA
     return read_file_stream(spark, changes_path, schema, max_files_per_trigger).select(
         *POST_TABLE_COLUMNS, VERSION_COLUMN
     )
