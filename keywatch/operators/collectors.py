@@ -56,14 +56,14 @@ def collect_article_api_traced(pages: DataFrame, html: DataFrame, as_of, days: i
                                min_length: int = 50,
                                container: str = "div#article-body") -> DataFrame:
     start = date_window_start(as_of, days)
-    items = article_items_passing(pages).withColumn("_created", article_time())
+    items = article_items_passing(pages, with_feed=True).withColumn("_created", article_time())
     recent = items.where(F.to_date("_created") >= F.lit(start))
     with_page = attach_html(recent, html.select("url", "fetched_at", "html"))
     extracted = with_page.withColumn("_content", extract_paragraphs(F.col("html"), container))
     kept = filter_min_length(extracted.where(F.col("_content").isNotNull()), min_length, "_content")
     return kept.select(
         F.lit(ARTICLE_SOURCE).alias("source"),
-        F.lit("latest").alias("feed"),
+        "feed",
         "crawl_id",
         "page",
         "pos",

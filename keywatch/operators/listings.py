@@ -34,16 +34,20 @@ def _pages_of(pages: DataFrame, source: str) -> DataFrame:
     return pages.where(F.col("source") == F.lit(source)).dropDuplicates(["crawl_id", "page"])
 
 
-def parse_article_listing(pages: DataFrame) -> DataFrame:
+def parse_article_listing(pages: DataFrame, with_feed: bool = False) -> DataFrame:
     """One row per element of each article-API page (a JSON array), with its
-    0-based position. A numeric id becomes its decimal text."""
+    0-based position. A numeric id becomes its decimal text. ``with_feed``
+    also keeps the page's feed name."""
+    feed = ["feed"] if with_feed else []
     items = _pages_of(pages, ARTICLE_SOURCE).select(
         "crawl_id",
+        *feed,
         "page",
         F.posexplode(F.from_json("body", ArrayType(ARTICLE_ITEM_SCHEMA))).alias("pos", "item"),
     )
     return items.select(
         "crawl_id",
+        *feed,
         "page",
         F.col("pos").cast("int").alias("pos"),
         *[F.col(f"item.{name}").alias(name) for name in
@@ -114,9 +118,9 @@ def require_non_empty(items: DataFrame, columns: list[str], numeric: tuple[str,
     return items.where(test)
 
 
-def article_items_passing(pages: DataFrame) -> DataFrame:
+def article_items_passing(pages: DataFrame, with_feed: bool = False) -> DataFrame:
     """Article-API items of type article with a url and a publication time."""
-    return require_non_empty(filter_type(parse_article_listing(pages)), ["url", "published_at"])
+    return require_non_empty(filter_type(parse_article_listing(pages, with_feed)), ["url", "published_at"])
 
 
 def forum_items_passing(pages: DataFrame) -> DataFrame:
