@@ -121,8 +121,8 @@ def changed_posts_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_day_plan(batches: DataFrame, stored: DataFrame) -> dict:
     """For day-by-day loading: per landing day, the ids loaded, how many
-    were new to the table the earlier days left, and every date partition
-    the day touches (its posts' dates and the dates they move from).
+    were already in the table the earlier days left, and the date
+    partitions holding those earlier versions.
 
     One job over the cleaned day batches: each id's previous version is the
     one loaded on its previous landing day, else its stored row.
@@ -141,27 +141,18 @@ def landing_day_plan(batches: DataFrame, stored: DataFrame) -> dict:
     )
     existed = F.col("_prev_day").isNotNull() | F.col("_stored").isNotNull()
     old_date = F.when(F.col("_prev_day").isNotNull(), F.col("_prev_date")).otherwise(F.col("_stored_date"))
-    touched = versions.select(
-        "landing_date",
-        existed.alias("_existed"),
-        F.array_distinct(
-            F.array(F.col("event_date"), F.when(existed, old_date))
-        ).alias("_dates"),
-        F.col("event_date").isNull().alias("_null_new"),
-        (existed & old_date.isNull()).alias("_null_old"),
-    )
-    summary = touched.groupBy("landing_date").agg(
+    summary = versions.groupBy("landing_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if("_existed").alias("replaced"),
-        F.array_distinct(F.flatten(F.collect_list("_dates"))).alias("dates"),
-        F.max(F.col("_null_new") | F.col("_null_old")).alias("has_null"),
+        F.count_if(existed).alias("replaced"),
+        F.collect_set(F.when(existed, old_date)).alias("old"),
+        F.count_if(existed & old_date.isNull()).alias("old_nulls"),
     )
     plan = {}
     for r in summary.collect():
-        affected = {d for d in r["dates"] if d is not None}
-        if r["has_null"]:
-            affected.add(None)
-        plan[r["landing_date"]] = {"rows": r["rows"], "replaced": r["replaced"], "affected": affected}
+        old = set(r["old"])
+        if r["old_nulls"]:
+            old.add(None)
+        plan[r["landing_date"]] = {"rows": r["rows"], "replaced": r["replaced"], "old": old}
     return plan
 
 

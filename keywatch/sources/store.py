@@ -1,5 +1,6 @@
 """Table writes: whole-table overwrite, the date-partitioned posts table, and
-an upsert that rewrites only the date partitions a batch touches.
+an upsert that appends new keys and rewrites only the date partitions that
+hold replaced keys.
 
 The upsert works on plain Parquet with Spark's dynamic partition overwrite,
 so it is single-writer and not atomic: a reader may see a half-replaced set
@@ -54,21 +55,26 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
                      stage_batch: bool = True, exists: bool | None = None,
                      known: dict | None = None) -> dict:
     """Create the partitioned table at ``path`` from ``batch`` when absent,
-    else merge ``batch`` into it on ``key``, replacing whole rows.
-
-    ``batch`` holds one row per key. Only partitions the batch touches are
-    rewritten: the batch's own dates plus the old dates of keys it
-    replaces, so a post whose date moved leaves no stale copy behind; a
-    partition left without rows is overwritten with an empty file.
-
-    The new partition contents are staged under ``staging_dir`` first, so
-    no write overwrites a path its own plan reads. ``batch`` is itself
-    written there first unless ``stage_batch`` is off (for a batch that is
-    cheap to recompute). ``exists`` skips the existence check when the
-    caller knows whether the table is there, and ``known`` (``rows``,
-    ``replaced`` and the ``affected`` partition values) skips the job that
-    finds them when the caller has worked them out. Returns counts of the
-    batch rows, new keys and replaced keys.
+    else merge ``batch`` into it on ``key``, replacing every row of a key
+    the batch holds (whole rows; a key may have several rows).
+
+    Only partitions that hold rows of replaced keys are rewritten, without
+    those rows; the batch is then appended. Keys new to the table (most of a
+    typical load) therefore cost an append, not a rewrite, and a post whose
+    date moved leaves no stale copy behind. A partition left without rows
+    is overwritten with an empty file. Rewritten partitions are staged under
+    ``staging_dir`` first, so no write overwrites a path its own plan reads.
+
+    Re-running the same batch gives the same table, also after a failure
+    part-way: keys whose rows were already removed are appended as new, and
+    keys already appended are replaced again.
+
+    ``batch`` is itself staged first unless ``stage_batch`` is off (for a
+    batch that is cheap to recompute). ``exists`` skips the existence check
+    when the caller knows whether the table is there, and ``known`` (batch
+    ``rows``, ``replaced`` rows and their ``old`` partition values) skips
+    the job that finds them. Returns counts of batch rows, rows replaced and
+    the difference.
     """
     if stage_batch:
         staged_batch = f"{staging_dir}/batch-{uuid.uuid4().hex[:8]}"
@@ -84,14 +90,13 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
         return {"rows": rows, "new": rows, "replaced": 0}
 
     target = spark.read.schema(batch.schema).parquet(path)
-    batch_keys = batch.select(key)
+    batch_keys = batch.select(key).distinct()
     if known is not None:
-        rows, replaced, affected = known["rows"], known["replaced"], set(known["affected"])
+        rows, replaced, old_dates = known["rows"], known["replaced"], set(known["old"])
     else:
-        # One small job gives the batch's dates and the old dates of the
-        # keys it replaces: only the key and partition columns of the table
-        # are read, and adaptive execution broadcasts the batch keys when
-        # they are small.
+        # One small job: the batch's row count and the partitions holding
+        # rows of its keys. Only the key and partition columns of the table
+        # are read; adaptive execution broadcasts the batch keys when small.
         old = target.select(key, partition_column).join(batch_keys, key, "left_semi")
         dated = (
             batch.select(partition_column, F.lit(True).alias("_new"))
@@ -100,44 +105,46 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
             .agg(F.count(F.lit(1)).alias("rows"))
             .collect()
         )
-        batch_dates = {r[partition_column]: r["rows"] for r in dated if r["_new"]}
-        old_dates = {r[partition_column]: r["rows"] for r in dated if not r["_new"]}
-        rows = sum(batch_dates.values())
-        replaced = sum(old_dates.values())
-        affected = set(batch_dates) | set(old_dates)
+        rows = sum(r["rows"] for r in dated if r["_new"])
+        replaced = sum(r["rows"] for r in dated if not r["_new"])
+        old_dates = {r[partition_column] for r in dated if not r["_new"]}
     if rows == 0:
         return {"rows": 0, "new": 0, "replaced": 0}
-    dates = [d for d in affected if d is not None]
-    in_affected = F.col(partition_column).isin(dates) if dates else F.lit(False)
-    if None in affected:
-        in_affected = in_affected | F.col(partition_column).isNull()
-
-    kept = target.where(in_affected).join(batch_keys, key, "left_anti")
-    rewritten = kept.unionByName(batch.select(*target.columns))
-    written = Observation("rewritten_partitions")
-    rewritten = rewritten.observe(written, F.collect_set(partition_column).alias("dates"),
-                                  F.count_if(F.col(partition_column).isNull()).alias("nulls"))
-    staged_parts = f"{staging_dir}/partitions-{uuid.uuid4().hex[:8]}"
-    write_partitioned(rewritten, staged_parts, partition_column, key)
-    present = set(written.get["dates"])
-    if written.get["nulls"]:
-        present.add(None)
-
-    (
-        spark.read.schema(target.schema)
-        .parquet(staged_parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
-    emptied = [d for d in affected if d not in present]
-    if emptied:
-        data_schema = target.drop(partition_column).schema
-        for value in emptied:
-            folder = NULL_PARTITION if value is None else value.isoformat()
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
-                f"{path}/{partition_column}={folder}"
-            )
-    log.info("upsert into %s: %d rows, %d replaced, %d partitions rewritten", path, rows, replaced, len(affected))
+
+    if old_dates:
+        _remove_keys(spark, path, target, batch_keys, old_dates, staging_dir, key, partition_column)
+    _spread(batch.select(*target.columns), partition_column).write.mode("append").partitionBy(
+        partition_column
+    ).parquet(path)
+    log.info("upsert into %s: %d rows, %d replaced, %d partitions rewritten", path, rows, replaced, len(old_dates))
     return {"rows": rows, "new": rows - replaced, "replaced": replaced}
+
+
+def _remove_keys(spark: SparkSession, path: str, target: DataFrame, keys: DataFrame, dates: set,
+                 staging_dir: str, key: str, partition_column: str) -> None:
+    """Rewrite the partitions ``dates`` of the table without rows of ``keys``."""
+    values = [d for d in dates if d is not None]
+    in_dates = F.col(partition_column).isin(values) if values else F.lit(False)
+    if None in dates:
+        in_dates = in_dates | F.col(partition_column).isNull()
+    kept = target.where(in_dates).join(keys, key, "left_anti")
+    staged = f"{staging_dir}/partitions-{uuid.uuid4().hex[:8]}"
+    write_partitioned(kept, staged, partition_column, key)
+    # The staged folder may hold no file at all when every row of those
+    # partitions was replaced; reading it with the schema then gives no rows.
+    staged_rows = spark.read.schema(target.schema).parquet(staged)
+    present = {r[partition_column] for r in staged_rows.select(partition_column).distinct().collect()}
+    if present:
+        (
+            staged_rows
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_column)
+            .parquet(path)
+        )
+    data_schema = target.drop(partition_column).schema
+    for value in dates - present:
+        folder = NULL_PARTITION if value is None else value.isoformat()
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
+            f"{path}/{partition_column}={folder}"
+        )
