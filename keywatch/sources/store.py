@@ -14,7 +14,7 @@ import logging
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -84,9 +84,9 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
     if exists is None:
         exists = table_exists(spark, path)
     if not exists:
-        written = Observation("created")
-        write_partitioned(batch.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_column, key)
-        rows = written.get["rows"]
+        write_partitioned(batch, path, partition_column, key)
+        # Counted from the written files' metadata, not by running the batch again.
+        rows = spark.read.schema(batch.schema).parquet(path).count()
         return {"rows": rows, "new": rows, "replaced": 0}
 
     target = spark.read.schema(batch.schema).parquet(path)

@@ -113,3 +113,9 @@ def test_partitioned_upsert_of_an_empty_batch_changes_nothing(spark):
     empty = posts(spark, [post("a", T1, "x")]).where("false")
     assert create_or_upsert(spark, table, empty, f"{run}/staging") == {"rows": 0, "new": 0, "replaced": 0}
     assert [r["id"] for r in spark.read.schema(POST_SCHEMA).parquet(table).collect()] == ["a"]
+
+
+def test_creating_from_an_empty_batch(spark):
+    run = new_run_dir(spark, "test_empty_create")
+    empty = posts(spark, [post("a", T1, "x")]).where("false")
+    assert create_or_upsert(spark, f"{run}/posts", empty, f"{run}/staging") == {"rows": 0, "new": 0, "replaced": 0}
