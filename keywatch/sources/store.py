@@ -84,7 +84,8 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
     if exists is None:
         exists = table_exists(spark, path)
     if not exists:
-        write_partitioned(batch, path, partition_column, key)
+        # Append: a folder left empty by an earlier empty batch is reused.
+        write_partitioned(batch, path, partition_column, key, mode="append")
         # Counted from the written files' metadata, not by running the batch again.
         rows = spark.read.schema(batch.schema).parquet(path).count()
         return {"rows": rows, "new": rows, "replaced": 0}

@@ -119,3 +119,5 @@ def test_creating_from_an_empty_batch(spark):
     run = new_run_dir(spark, "test_empty_create")
     empty = posts(spark, [post("a", T1, "x")]).where("false")
     assert create_or_upsert(spark, f"{run}/posts", empty, f"{run}/staging") == {"rows": 0, "new": 0, "replaced": 0}
+    first = create_or_upsert(spark, f"{run}/posts", posts(spark, [post("a", T1, "x")]), f"{run}/staging")
+    assert first == {"rows": 1, "new": 1, "replaced": 0}
