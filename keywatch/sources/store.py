@@ -14,7 +14,7 @@ import logging
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -121,6 +121,19 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
     return {"rows": rows, "new": rows - replaced, "replaced": replaced}
 
 
+def _observed_partitions(observation: Observation, written: DataFrame, partition_column: str) -> set:
+    """Partition values of the rows an observed write wrote. A write that
+    ran no task reports no metrics; the written rows are then listed."""
+    try:
+        metrics = observation.get
+    except Exception:
+        return {r[partition_column] for r in written.select(partition_column).distinct().collect()}
+    present = set(metrics["dates"])
+    if metrics["nulls"]:
+        present.add(None)
+    return present
+
+
 def _remove_keys(spark: SparkSession, path: str, target: DataFrame, keys: DataFrame, dates: set,
                  staging_dir: str, key: str, partition_column: str) -> None:
     """Rewrite the partitions ``dates`` of the table without rows of ``keys``."""
@@ -129,12 +142,15 @@ def _remove_keys(spark: SparkSession, path: str, target: DataFrame, keys: DataFr
     if None in dates:
         in_dates = in_dates | F.col(partition_column).isNull()
     kept = target.where(in_dates).join(keys, key, "left_anti")
+    written = Observation(f"kept-{uuid.uuid4().hex[:8]}")
+    kept = kept.observe(written, F.collect_set(partition_column).alias("dates"),
+                        F.count_if(F.col(partition_column).isNull()).alias("nulls"))
     staged = f"{staging_dir}/partitions-{uuid.uuid4().hex[:8]}"
     write_partitioned(kept, staged, partition_column, key)
-    # The staged folder may hold no file at all when every row of those
-    # partitions was replaced; reading it with the schema then gives no rows.
+    # With nothing kept the staged folder holds no file; reading it with the
+    # schema then gives no rows.
     staged_rows = spark.read.schema(target.schema).parquet(staged)
-    present = {r[partition_column] for r in staged_rows.select(partition_column).distinct().collect()}
+    present = _observed_partitions(written, staged_rows, partition_column)
     if present:
         (
             staged_rows
