@@ -21,9 +21,16 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the range of a timestamp.
+FIRST_EPOCH_SECOND = -62135596800
+LAST_EPOCH_SECOND = 253402300799
+
+
 def epoch_seconds_to_instant(seconds: Column) -> Column:
-    """Epoch seconds, fractions allowed, to a timestamp (micro-second precision)."""
-    return F.timestamp_micros(F.round(seconds * F.lit(1_000_000)).cast("long"))
+    """Epoch seconds, fractions allowed, to a timestamp (micro-second
+    precision); values outside the timestamp range give null."""
+    in_range = seconds.between(F.lit(FIRST_EPOCH_SECOND), F.lit(LAST_EPOCH_SECOND))
+    return F.when(in_range, F.timestamp_micros(F.round(seconds * F.lit(1_000_000)).cast("long")))
 
 
 def as_date(value: date | datetime | str) -> date:

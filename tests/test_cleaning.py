@@ -85,3 +85,11 @@ def test_rejected_records_and_reasons(spark):
 def test_landing_counts(spark):
     got = landing_row_counts(raw_frame(spark)).collect()
     assert [(r["rows_landed"], r["rows_complete"], r["distinct_ids"]) for r in got] == [(9, 7, 6)]
+
+
+def test_epoch_seconds(spark):
+    from keywatch.functions.times import epoch_seconds_to_instant
+
+    df = spark.createDataFrame([(1782861890.977,), (0.0,), (1e20,), (None,)], "s double")
+    got = [r[0] for r in df.select(epoch_seconds_to_instant(df.s)).collect()]
+    assert got == [datetime(2026, 6, 30, 23, 24, 50, 977000), datetime(1970, 1, 1), None, None]
