@@ -217,7 +217,7 @@ def _audit(items: DataFrame, source: str, fields: list[str]) -> DataFrame:
     for i, name in enumerate(fields):
         present = F.coalesce(F.map_contains_key(m, F.lit(name)), F.lit(False))
         aggs.append(F.count_if(~present).alias(f"_a{i}"))
-        aggs.append(F.count_if(present & _empty_json_text(F.element_at(m, F.lit(name)))).alias(f"_e{i}"))
+        aggs.append(F.count_if(present & _empty_json_text(F.try_element_at(m, F.lit(name)))).alias(f"_e{i}"))
     rows = F.array(
         *[
             F.struct(
