@@ -52,3 +52,22 @@ def test_landed_chunks_hold_every_collected_record(spark, tables_root):
     total = summary.agg(F.sum("n_records")).first()[0]
     assert total == collection.collect_all_sources(spark, tables_dir).count()
     assert summary.where("n_records = 0").count() == 0
+
+
+def test_payload_counts_survive_the_landing_round_trip(spark, tables_root):
+    from keywatch.operators.cleaning import with_event_date
+    from keywatch.operators.enrichment import enrich
+    from keywatch.operators.reports import daily_threat_counts
+    from keywatch.plans.flows import clean_collected, payloads_to_daily_counts
+    from keywatch.sources.tables import read_table
+
+    tables_dir = f"{tables_root}/sf0.01"
+    direct = daily_threat_counts(
+        enrich(
+            with_event_date(clean_collected(collection.collect_all_sources(spark, tables_dir))),
+            read_table(spark, tables_dir, "threat_terms"),
+        )
+    )
+    landed = payloads_to_daily_counts(spark, tables_dir)
+    assert [tuple(r) for r in landed.collect()] == [tuple(r) for r in direct.collect()]
+    assert landed.count() > 0
