@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-import importlib
 import math
 from collections import Counter
 from datetime import datetime, timezone
 
 import duckdb
 
+from keywatch.__main__ import find_job
 from keywatch.sources.tables import TABLE_SCHEMAS, table_path
 
-PLAN_MODULES = ["posts", "lexicon", "enrichment", "reports", "collection", "flows", "streams", "topics"]
-
 
 def job(name: str):
     """The job function of that name in keywatch.plans, or None."""
-    for module in PLAN_MODULES:
-        found = getattr(importlib.import_module(f"keywatch.plans.{module}"), name, None)
-        if callable(found):
-            return found
-    return None
+    try:
+        return find_job(name)
+    except SystemExit:
+        return None
 
 
 def normalize(value):
