@@ -95,11 +95,12 @@ def latest_per_category(enriched: DataFrame, as_of, days: int = 7) -> DataFrame:
     """
     window = Window.partitionBy("category").orderBy(
         F.col("created_at_utc").desc(),
-        F.col("id").asc_nulls_last(),
-        F.col("keyword").asc_nulls_last(),
-        F.col("source").asc_nulls_last(),
-        F.col("severity").asc_nulls_last(),
-        F.col("content").asc_nulls_last(),
+        F.col("id").asc_nulls_first(),
+        F.col("keyword").asc_nulls_first(),
+        # Remaining ties (repeated rows) in a fixed order, nulls first.
+        F.col("severity").asc_nulls_first(),
+        F.col("source").asc_nulls_first(),
+        F.col("content").asc_nulls_first(),
     )
     ranked = trailing_window(threats_only(enriched), as_of, days).withColumn(
         "rn", F.row_number().over(window)

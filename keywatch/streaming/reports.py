@@ -40,6 +40,10 @@ def latest_hit_state(enriched: DataFrame, as_of, days: int = 7) -> DataFrame:
             (-F.unix_micros("created_at_utc")).alias("_neg_ts"),
             F.col("id").alias("_id"),
             F.col("keyword").alias("_kw"),
+            # Remaining ties in the batch report's order, nulls first.
+            F.col("severity").alias("_sev"),
+            F.col("source").alias("_src"),
+            F.col("content").alias("_text"),
             F.struct(*ENRICHED_COLUMNS).alias("_row"),
         )
     )
