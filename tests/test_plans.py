@@ -76,3 +76,11 @@ def test_upsert_reads_only_touched_dates_and_key_columns(spark):
     assert "2024-01-03" in partition_filters
     keys = target.select("id", "event_date")
     assert "ReadSchema: struct<id:string>" in formatted(keys)
+
+
+def test_each_article_page_is_parsed_once(spark, tables_root):
+    from keywatch.plans import collection
+
+    plan = formatted(collection.collect_article_api(spark, f"{tables_root}/sf0.01"))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.M)) == 1
+    assert "PushedFilters: [IsNotNull(source), EqualTo(source,articlehub)]" in plan
