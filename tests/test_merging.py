@@ -3,6 +3,8 @@ partitioned table merge on disk."""
 
 from datetime import date, datetime
 
+import pytest
+
 from keywatch.operators.cleaning import with_event_date
 from keywatch.operators.merging import changed_posts, upsert_by_key, upsert_matches
 from keywatch.schemas import ENRICHED_SCHEMA, POST_SCHEMA
@@ -121,3 +123,15 @@ def test_creating_from_an_empty_batch(spark):
     assert create_or_upsert(spark, f"{run}/posts", empty, f"{run}/staging") == {"rows": 0, "new": 0, "replaced": 0}
     first = create_or_upsert(spark, f"{run}/posts", posts(spark, [post("a", T1, "x")]), f"{run}/staging")
     assert first == {"rows": 1, "new": 1, "replaced": 0}
+
+
+@pytest.mark.parametrize("replace_post", [True, False])
+def test_merging_fresh_enrichment_twice_changes_nothing(spark, tables_root, replace_post):
+    from keywatch.plans.enrichment import enriched_posts
+    from keywatch.sources.tables import read_table
+
+    tables_dir = f"{tables_root}/odd"
+    fresh = enriched_posts(spark, tables_dir)
+    once = upsert_matches(read_table(spark, tables_dir, "hit_store"), fresh, replace_post=replace_post)
+    twice = upsert_matches(once, fresh, replace_post=replace_post)
+    assert sorted_rows(twice) == sorted_rows(once)
