@@ -85,23 +85,24 @@ def spanning_links(
 def connected_components(tables: RunTables, links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links(a, b)``; component is the smallest node reached.
 
-    Alternates two steps until nothing changes: every larger neighbour of a
-    node moves to the node's smallest neighbour, then every smaller one does.
-    Links are then stars around the smallest node. Minima aggregate before
+    Alternates two steps until all links are stars around their smallest node:
+    every larger neighbour of a node moves to the node's smallest neighbour,
+    then every smaller one does. Minima aggregate before
     the shuffle, and they are written before they are joined, so that
     adaptive execution can split the links of a hub.
     """
     edges = tables.write(
         links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     )
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == before:
+        seen = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            edges.select("low", F.lit(0), F.lit(1))
+        )
+        seen = seen.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if seen.where("up > 1 OR up = 1 AND down = 1").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
                 edges.select("low", "low").distinct()
             )
-        before = state
         ends = edges.select(F.col("high").alias("low"), F.col("low").alias("other")).union(
             edges.select("low", F.col("high").alias("other"))
         )
