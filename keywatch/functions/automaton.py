@@ -1,74 +1,69 @@
-"""Multi-pattern substring search for lexicons too large to inline.
-
-With thousands of patterns, testing each one against every post costs
-posts x patterns substring scans. An Aho-Corasick automaton finds every
-occurrence of every pattern, overlaps included, in one pass over the text.
-The patterns (already lower-cased by Spark) travel to executors as a
-broadcast variable; each Python worker builds the automaton once and keeps
-it for later batches. Texts arrive lower-cased by Spark too, so case
-folding is the same as in the inlined matcher.
+"""Multi-pattern substring search in one pass over each text.
+
+An Aho-Corasick automaton finds every occurrence of every pattern, overlaps
+included. The lexicon entries travel to executors as a broadcast variable;
+each Python worker builds the automaton once and keeps it for later batches.
+Texts and patterns arrive lower-cased by Spark.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import ahocorasick
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType
 
-try:
-    import ahocorasick
-except ImportError:  # the join form is used instead
-    ahocorasick = None
+from keywatch.schemas import MATCH_TYPE
 
 _AUTOMATA: dict[int, object] = {}
-
-
-def available() -> bool:
-    return ahocorasick is not None
+_FIELDS = ("category", "keyword", "severity")
 
 
 def _automaton(broadcast):
-    """(automaton, indices of empty needles) for a broadcast needle list."""
+    """(automaton, places of empty needles, matches) for broadcast entries."""
     key = broadcast.id if hasattr(broadcast, "id") else id(broadcast)
     found = _AUTOMATA.get(key)
     if found is None:
         machine = ahocorasick.Automaton()
         by_needle: dict[str, list[int]] = {}
-        for index, needle in enumerate(broadcast.value):
-            by_needle.setdefault(needle, []).append(index)
+        for place, (needle, *_) in enumerate(broadcast.value):
+            if needle is not None:
+                by_needle.setdefault(needle, []).append(place)
         # An empty needle occurs in every non-empty text.
         empty = by_needle.pop("", [])
-        for needle, indices in by_needle.items():
-            machine.add_word(needle, indices)
+        for needle, places in by_needle.items():
+            machine.add_word(needle, places)
         if by_needle:
             machine.make_automaton()
-        found = (machine if by_needle else None, empty)
-        _AUTOMATA[key] = found
+        matches = [dict(zip(_FIELDS, entry)) for _, *entry in broadcast.value]
+        found = _AUTOMATA[key] = (machine if by_needle else None, empty, matches)
     return found
 
 
-def matched_entries(lowered: Column, needles_broadcast) -> Column:
-    """Sorted indices of the entries whose lower-cased needle occurs in
-    ``lowered``; an empty array for null or empty text."""
+def matched_entries(lowered: Column, entries_broadcast) -> Column:
+    """The (category, keyword, severity) of the broadcast entries (needle,
+    category, keyword, severity) whose needle occurs in ``lowered``, in their
+    order; an empty array for null or empty text."""
+    kind = pa.list_(pa.struct([(name, pa.string()) for name in _FIELDS]))
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def find(texts: pd.Series) -> pd.Series:
-        machine, empty = _automaton(needles_broadcast)
+    @F.arrow_udf(ArrayType(MATCH_TYPE))
+    def find(texts: pa.Array) -> pa.Array:
+        machine, empty, matches = _automaton(entries_broadcast)
 
         def hits(text):
-            if not isinstance(text, str) or not text:
+            if not text:
                 return []
             found: set[int] = set(empty)
             if machine is not None:
-                for _, indices in machine.iter(text):
-                    found.update(indices)
-            return sorted(found)
+                for _, places in machine.iter(text):
+                    found.update(places)
+            return [matches[place] for place in sorted(found)]
 
-        return texts.map(hits)
+        return pa.array([hits(text) for text in texts.to_pylist()], kind)
 
     return find(lowered)
 

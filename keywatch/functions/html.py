@@ -142,7 +142,12 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         if data:
-            self.stack[-1].children.append(data)
+            children = self.stack[-1].children
+            # The parser delivers text around a bare "<" in pieces; they are one node.
+            if children and isinstance(children[-1], str) and not isinstance(children[-1], Comment):
+                children[-1] += data
+            else:
+                children.append(data)
 
     def handle_comment(self, data):
         self.stack[-1].children.append(Comment(data))

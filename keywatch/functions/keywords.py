@@ -1,47 +1,35 @@
-"""Case-insensitive literal keyword matching as a JVM-side column expression.
+"""Case-insensitive literal keyword matching as a column expression.
 
 A post hits a lexicon entry when its lower-cased content contains the
 lower-cased pattern as a plain substring: no word boundaries, no regex, no
 trimming. Each entry hits a post at most once and overlapping entries all
-hit, so the matcher tests every entry independently instead of building one
-alternation, which would lose overlaps.
-
-The lexicon is configuration, not data: it is collected once to the driver
-(with a size check) and inlined as literals, so matching runs inside
-whole-stage code generation with no Python worker and no join.
+hit. An Aho-Corasick automaton finds them all in one pass over the text, so
+the cost of a post does not grow with the lexicon.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keywatch.functions.automaton import matched_entries
 from keywatch.schemas import MATCH_TYPE
 
-# Lexicons up to this many entries are inlined as literals. Larger ones are
-# matched with a broadcast nested-loop join instead (see enrichment).
-MAX_INLINE_ENTRIES = 2000
+# Entries per automaton; a larger lexicon is matched slice by slice.
+SLICE_ENTRIES = 200_000
 
 Entry = tuple[str, str, "str | None"]
 
 
-def lexicon_entries(lexicon: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list[Entry] | None:
-    """Distinct (category, pattern, severity) entries, or None when there are
-    more than ``limit`` of them.
+def lexicon_entries(lexicon: DataFrame) -> list[Entry]:
+    """Distinct (category, pattern, severity) entries in their order.
 
-    At most ``4 * limit + 1`` rows reach the driver; a lexicon with more raw
-    rows is de-duplicated by Spark first.
+    The lexicon is configuration that people curate, so it is collected.
     """
-    columns = lexicon.select("category", "pattern", "severity")
-    rows = columns.limit(4 * limit + 1).collect()
-    if len(rows) > 4 * limit:
-        rows = columns.distinct().limit(limit + 1).collect()
-    entries = {(r["category"], r["pattern"], r["severity"]) for r in rows}
-    if len(entries) > limit:
-        return None
-    return sorted(entries, key=entry_sort_key)
+    rows = lexicon.select("category", "pattern", "severity").distinct().collect()
+    return sorted((tuple(row) for row in rows), key=entry_sort_key)
 
 
 def entry_sort_key(entry: Entry):
@@ -62,18 +50,18 @@ def keyword_matches(lowered: Column, entries: Sequence[Entry]) -> Column:
 
     Null or empty text gives an empty array, never null.
     """
-    if not entries:
-        return F.array().cast(f"array<{MATCH_TYPE.simpleString()}>")
-    present = F.coalesce(F.length(lowered) > 0, F.lit(False))
-    hits = [
-        F.when(
-            present & lowered.contains(lower_text(F.lit(pattern))),
-            F.struct(
-                F.lit(category).cast("string").alias("category"),
-                F.lit(pattern).cast("string").alias("keyword"),
-                F.lit(severity).cast("string").alias("severity"),
-            ),
-        )
-        for category, pattern, severity in entries
+    spark = SparkSession.active()
+    slices = [
+        matched_entries(lowered, _broadcast_entries(spark, entries[start : start + SLICE_ENTRIES]))
+        for start in range(0, len(entries), SLICE_ENTRIES)
     ]
-    return F.filter(F.array(*hits), lambda m: m.isNotNull())
+    if not slices:
+        return F.array().cast(f"array<{MATCH_TYPE.simpleString()}>")
+    return slices[0] if len(slices) == 1 else F.concat(*slices)
+
+
+def _broadcast_entries(spark: SparkSession, entries: Sequence[Entry]):
+    # Spark lower-cases the patterns, so both sides fold case by the same rules.
+    patterns = spark.createDataFrame(list(enumerate(e[1] for e in entries)), "place int, pattern string")
+    needles = dict(patterns.select("place", lower_text(F.col("pattern"))).collect())
+    return spark.sparkContext.broadcast([(needles[i], *entry) for i, entry in enumerate(entries)])

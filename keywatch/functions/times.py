@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # ISO 8601 instants as the collectors write them: date, 'T', time with an
 # optional fraction, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -1,10 +1,8 @@
 """Keyword enrichment of posts against a lexicon, and lexicon curation.
 
-The lexicon is small configuration data: its distinct entries are collected
-once and inlined as literals, so matching is one JVM-side projection over
-the posts with no shuffle and no Python. A lexicon beyond
-``MAX_INLINE_ENTRIES`` is matched with an Aho-Corasick automaton in an Arrow
-UDF and joined back to its entries by index.
+Every job matches the same way: the lexicon's distinct entries are collected
+and broadcast, and one pass over each post finds all its hits, without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -12,27 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywatch.functions import automaton
-from keywatch.functions.keywords import (
-    entry_sort_key,
-    keyword_matches,
-    lexicon_entries,
-    lower_text,
-)
-from keywatch.schemas import ENRICHED_SCHEMA, MATCH_TYPE
+from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
+from keywatch.schemas import ENRICHED_SCHEMA
 
 ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields]
 POST_COLUMNS = ["id", "source", "content", "created_at_utc"]
 
-# A lexicon bigger than this many bytes is not broadcast for the join form.
-MAX_BROADCAST_LEXICON_BYTES = 256 * 1024 * 1024
-
-
-def _lowered(posts: DataFrame) -> DataFrame:
-    # Lower-case once per post, in its own column, so every entry's test
-    # reads the same value.
-    return posts.withColumn("_lc", lower_text(F.col("content")))
-
 
 def enrich(posts: DataFrame, lexicon: DataFrame, keep_benign: bool = True,
            entries=None, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -46,88 +29,10 @@ def enrich(posts: DataFrame, lexicon: DataFrame, keep_benign: bool = True,
     """
     if entries is None:
         entries = lexicon_entries(lexicon)
-    if entries is None:
-        return _enrich_by_join(posts, lexicon, keep_benign, carry)
-    keep = [*POST_COLUMNS, *carry]
-    # One boolean per entry, each substring test evaluated once per post;
-    # the array of hits (plus a benign marker when nothing hit) is then
-    # exploded and its null slots dropped. This keeps the whole projection,
-    # generator and filter inside whole-stage code generation.
-    present = F.coalesce(F.length("_lc") > 0, F.lit(False))
-    flags = [f"_h{i}" for i in range(len(entries))]
-    base = _lowered(posts.select(*keep)).select(
-        *keep,
-        *[
-            (present & F.col("_lc").contains(lower_text(F.lit(pattern)))).alias(flag)
-            for flag, (_, pattern, _) in zip(flags, entries)
-        ],
-    )
-    slots = [F.when(F.col(flag), _match_struct(*entry)) for flag, entry in zip(flags, entries)]
-    if keep_benign:
-        any_hit = F.lit(False)
-        for flag in flags:
-            any_hit = any_hit | F.col(flag)
-        slots.append(F.when(~any_hit, _match_struct(None, None, None)))
-    matches = F.array(*slots) if slots else F.array().cast(f"array<{MATCH_TYPE.simpleString()}>")
-    return (
-        base.select(*keep, F.explode(matches).alias("_m"))
-        .where(F.col("_m").isNotNull())
-        .select(
-            *POST_COLUMNS,
-            F.col("_m.category").alias("category"),
-            F.col("_m.keyword").alias("keyword"),
-            F.col("_m.severity").alias("severity"),
-            *carry,
-        )
-    )
-
-
-def _match_struct(category, keyword, severity):
-    return F.struct(
-        F.lit(category).cast("string").alias("category"),
-        F.lit(keyword).cast("string").alias("keyword"),
-        F.lit(severity).cast("string").alias("severity"),
-    )
-
-
-def _enrich_by_join(posts: DataFrame, lexicon: DataFrame, keep_benign: bool,
-                    carry: tuple[str, ...] = ()) -> DataFrame:
-    """Matching for lexicons too large to inline.
-
-    Each post's hits are found in one pass with an Aho-Corasick automaton
-    (entry indices), then joined to the entries by index: an equi-join with
-    the entry table broadcast after a size check. Without the automaton
-    library the substring condition itself is the (nested-loop) join.
-    """
-    spark = posts.sparkSession
-    entries = (
-        lexicon.select("category", F.col("pattern").alias("keyword"), "severity")
-        .distinct()
-        .withColumn("_needle", lower_text(F.col("keyword")))
-    )
-    size = entries.select(
-        F.sum(F.length("keyword") * 3 + F.length("category") + F.coalesce(F.length("severity"), F.lit(0)) + 64)
-    ).first()[0] or 0
-    if size > MAX_BROADCAST_LEXICON_BYTES:
-        raise ValueError(f"lexicon of about {size} bytes is too large to broadcast")
-    base = _lowered(posts.select(*POST_COLUMNS, *carry))
-    if not automaton.available():
-        condition = (F.length("_lc") > 0) & F.col("_lc").contains(F.col("_needle"))
-        joined = base.join(F.broadcast(entries), condition, "left" if keep_benign else "inner")
-        return joined.select(*ENRICHED_COLUMNS, *carry)
-    # The entries are bounded by the size check above; number them here.
-    rows = sorted((tuple(r) for r in entries.collect()), key=lambda r: entry_sort_key(r[:3]))
-    indexed = spark.createDataFrame(
-        [(i, c, k, s) for i, (c, k, s, _) in enumerate(rows)],
-        "_entry int, category string, keyword string, severity string",
-    )
-    shared = spark.sparkContext.broadcast([r[3] for r in rows])
     explode = F.explode_outer if keep_benign else F.explode
-    hits = base.select(
-        *POST_COLUMNS, *carry, explode(automaton.matched_entries(F.col("_lc"), shared)).alias("_entry")
-    )
-    joined = hits.join(F.broadcast(indexed), "_entry", "left")
-    return joined.select(*ENRICHED_COLUMNS, *carry)
+    matches = keyword_matches(lower_text(F.col("content")), entries)
+    hits = posts.select(*POST_COLUMNS, *carry, explode(matches).alias("_m"))
+    return hits.select(*POST_COLUMNS, "_m.category", "_m.keyword", "_m.severity", *carry)
 
 
 def threats_only(enriched: DataFrame) -> DataFrame:
@@ -143,71 +48,19 @@ def match_keywords(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def post_match_arrays(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each post with the array of entries it hits, ordered by category,
     keyword, then severity (null first); an empty array when none hit."""
-    entries = lexicon_entries(lexicon)
-    if entries is None:
-        hits = match_keywords(posts, lexicon)
-        arrays = hits.groupBy("id").agg(
-            F.array_sort(F.collect_list(F.struct("category", "keyword", "severity"))).alias("matches")
-        )
-        return posts.select("id").join(arrays, "id", "left").select(
-            "id",
-            F.coalesce("matches", F.array().cast(f"array<{MATCH_TYPE.simpleString()}>")).alias("matches"),
-        )
-    ordered = sorted(entries, key=entry_sort_key)
-    return _lowered(posts.select("id", "content")).select(
-        "id", keyword_matches(F.col("_lc"), ordered).alias("matches")
-    )
+    matches = keyword_matches(lower_text(F.col("content")), lexicon_entries(lexicon))
+    return posts.select("id", matches.alias("matches"))
 
 
 def keyword_hit_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per distinct lexicon entry, the number of posts it hits (0 when none).
-
-    With an inlined lexicon this is one global aggregate of per-entry hit
-    counts: each partition sums its own hits and only one small row per
-    partition crosses the shuffle.
-    """
-    entries = lexicon_entries(lexicon)
-    if entries is None:
-        hits = match_keywords(posts, lexicon).groupBy("category", "keyword", "severity").agg(
-            F.count(F.lit(1)).alias("posts_hit")
-        )
-        distinct_entries = lexicon.select(
-            "category", F.col("pattern").alias("keyword"), "severity"
-        ).distinct()
-        return distinct_entries.join(
-            hits,
-            [
-                distinct_entries.category.eqNullSafe(hits.category),
-                distinct_entries.keyword.eqNullSafe(hits.keyword),
-                distinct_entries.severity.eqNullSafe(hits.severity),
-            ],
-            "left",
-        ).select(
-            distinct_entries.category,
-            distinct_entries.keyword,
-            distinct_entries.severity,
-            F.coalesce(hits.posts_hit, F.lit(0)).cast("long").alias("posts_hit"),
-        )
-    lowered = _lowered(posts.select("content"))
-    present = F.coalesce(F.length("_lc") > 0, F.lit(False))
-    counts = lowered.agg(
-        *[
-            F.count_if(present & F.col("_lc").contains(lower_text(F.lit(pattern)))).alias(f"_n{i}")
-            for i, (_, pattern, _) in enumerate(entries)
-        ]
-    ) if entries else posts.sparkSession.range(1).select()
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(category).cast("string").alias("category"),
-                F.lit(pattern).cast("string").alias("keyword"),
-                F.lit(severity).cast("string").alias("severity"),
-                F.col(f"_n{i}").cast("long").alias("posts_hit"),
-            )
-            for i, (category, pattern, severity) in enumerate(entries)
-        ]
-    ) if entries else F.array().cast("array<struct<category:string,keyword:string,severity:string,posts_hit:bigint>>")
-    return counts.select(F.inline(rows))
+    """Per distinct lexicon entry, the number of posts it hits (0 when none)."""
+    hits = match_keywords(posts, lexicon).select("category", "keyword", "severity", F.lit(1).alias("hit"))
+    entries = lexicon.select("category", F.col("pattern").alias("keyword"), "severity").distinct()
+    return (
+        hits.unionByName(entries.withColumn("hit", F.lit(0)))
+        .groupBy("category", "keyword", "severity")
+        .agg(F.sum("hit").cast("long").alias("posts_hit"))
+    )
 
 
 def retired_keyword_hits(enriched: DataFrame, lexicon: DataFrame) -> DataFrame:

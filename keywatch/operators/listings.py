@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from keywatch.functions.html import extract_archive_items
 from keywatch.functions.times import (
@@ -17,7 +16,7 @@ from keywatch.functions.times import (
     epoch_seconds_to_instant,
     parse_iso_instant,
 )
-from keywatch.schemas import ARTICLE_ITEM_SCHEMA, FORUM_LISTING_SCHEMA
+from keywatch.schemas import ARTICLE_ITEM_SCHEMA, FORUM_POST_SCHEMA
 
 ARTICLE_SOURCE = "articlehub"
 BLOG_SOURCE = "ledgerblog"
@@ -34,47 +33,63 @@ def _pages_of(pages: DataFrame, source: str) -> DataFrame:
     return pages.where(F.col("source") == F.lit(source)).dropDuplicates(["crawl_id", "page"])
 
 
-def parse_article_listing(pages: DataFrame, with_feed: bool = False) -> DataFrame:
-    """One row per element of each article-API page (a JSON array), with its
-    0-based position. A numeric id becomes its decimal text. ``with_feed``
-    also keeps the page's feed name."""
-    feed = ["feed"] if with_feed else []
-    items = _pages_of(pages, ARTICLE_SOURCE).select(
-        "crawl_id",
-        *feed,
-        "page",
-        F.posexplode(F.from_json("body", ArrayType(ARTICLE_ITEM_SCHEMA))).alias("pos", "item"),
-    )
-    return items.select(
+def _article_elements(pages: DataFrame) -> DataFrame:
+    """The objects in each article-API page as JSON text (``_raw``), with their
+    0-based position. Elements are parsed one by one, so an element that is
+    not an object drops alone."""
+    return _pages_of(pages, ARTICLE_SOURCE).select(
+        "crawl_id", "feed", "page", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "_raw")
+    ).where(F.col("_raw").startswith("{"))
+
+
+def _forum_elements(pages: DataFrame) -> DataFrame:
+    """The ``data.children[].data`` objects of each forum page as JSON text, as above."""
+    children = F.from_json("body", "data struct<children: array<string>>")["data"]["children"]
+    return _pages_of(pages, FORUM_SOURCE).select(
+        "crawl_id", "feed", "page", F.posexplode(children).alias("pos", "_child")
+    ).select(
+        "crawl_id", "feed", "page", "pos", F.from_json("_child", "data string")["data"].alias("_raw")
+    ).where(F.col("_raw").startswith("{"))
+
+
+def _article_items(pages: DataFrame) -> DataFrame:
+    return _article_elements(pages).withColumn("_item", F.from_json("_raw", ARTICLE_ITEM_SCHEMA)).select(
         "crawl_id",
-        *feed,
+        "feed",
         "page",
         F.col("pos").cast("int").alias("pos"),
-        *[F.col(f"item.{name}").alias(name) for name in
+        *[F.col(f"_item.{name}").alias(name) for name in
           ["type_of", "id", "url", "title", "description", "published_at", "tag_list"]],
-        F.col("item.user.name").alias("author"),
+        F.col("_item.user.name").alias("author"),
+        "_raw",
     )
 
 
-def parse_forum_listing(pages: DataFrame) -> DataFrame:
-    """One row per ``data.children[].data`` of each forum page, every page
-    (the last included), with the page's feed."""
-    listing = _pages_of(pages, FORUM_SOURCE).select(
-        "crawl_id",
-        "feed",
-        "page",
-        F.posexplode(F.from_json("body", FORUM_LISTING_SCHEMA)["data"]["children"]).alias("pos", "child"),
-    )
-    return listing.select(
+def _forum_items(pages: DataFrame) -> DataFrame:
+    return _forum_elements(pages).withColumn("_item", F.from_json("_raw", FORUM_POST_SCHEMA)).select(
         "crawl_id",
         "feed",
         "page",
         F.col("pos").cast("int").alias("pos"),
-        *[F.col(f"child.data.{name}").alias(name) for name in
+        *[F.col(f"_item.{name}").alias(name) for name in
           ["id", "author", "title", "permalink", "selftext", "created_utc"]],
+        "_raw",
     )
 
 
+def parse_article_listing(pages: DataFrame, with_feed: bool = False) -> DataFrame:
+    """One row per object in each article-API page (a JSON array), with its
+    0-based position. A numeric id becomes its decimal text. ``with_feed``
+    also keeps the page's feed name."""
+    return _article_items(pages).drop("_raw", *([] if with_feed else ["feed"]))
+
+
+def parse_forum_listing(pages: DataFrame) -> DataFrame:
+    """One row per ``data.children[].data`` of each forum page, every page
+    (the last included), with the page's feed."""
+    return _forum_items(pages).drop("_raw")
+
+
 def parse_blog_archive_listing(pages: DataFrame) -> DataFrame:
     """One row per ``<article>`` in ``div#content`` of each blog archive page."""
     listing = _pages_of(pages, BLOG_SOURCE).select(
@@ -118,14 +133,25 @@ def require_non_empty(items: DataFrame, columns: list[str], numeric: tuple[str,
     return items.where(test)
 
 
+def _not_zero(*fields: str):
+    """Fields of the item's JSON text that must not hold the number 0, which a text column can't tell from "0"."""
+    values = F.from_json("_raw", "map<string, variant>")
+    test = F.lit(True)
+    for name in fields:
+        test = test & ~F.coalesce(_is_zero(F.to_json(F.try_element_at(values, F.lit(name)))), F.lit(False))
+    return test
+
+
 def article_items_passing(pages: DataFrame, with_feed: bool = False) -> DataFrame:
     """Article-API items of type article with a url and a publication time."""
-    return require_non_empty(filter_type(parse_article_listing(pages, with_feed)), ["url", "published_at"])
+    items = require_non_empty(filter_type(_article_items(pages)), ["url", "published_at"])
+    return items.where(_not_zero("url", "published_at")).drop("_raw", *([] if with_feed else ["feed"]))
 
 
 def forum_items_passing(pages: DataFrame) -> DataFrame:
     """Forum items with a text body and a non-zero creation time."""
-    return require_non_empty(parse_forum_listing(pages), ["selftext", "created_utc"], numeric=("created_utc",))
+    items = require_non_empty(_forum_items(pages), ["selftext", "created_utc"], numeric=("created_utc",))
+    return items.where(_not_zero("selftext")).drop("_raw")
 
 
 def archive_pages_in_window(pages: DataFrame, as_of, days: int = 5, lag: int = 0) -> DataFrame:
@@ -133,9 +159,8 @@ def archive_pages_in_window(pages: DataFrame, as_of, days: int = 5, lag: int = 0
     both inclusive; the page date is tested, not post times."""
     first = date_window_start(as_of, days)
     last = date_window_start(as_of, lag)
-    return _pages_of(pages, BLOG_SOURCE).where(
-        F.col("archive_date").between(F.lit(first), F.lit(last))
-    )
+    # Copies of a page share its date, so the window comes first and reaches the scan.
+    return _pages_of(pages.where(F.col("archive_date").between(F.lit(first), F.lit(last))), BLOG_SOURCE)
 
 
 def article_time():
@@ -180,34 +205,27 @@ def audit_fields(pages: DataFrame) -> DataFrame:
     """Per source and checked field, items without the key (absent_count)
     and items whose value is null, '', 0, [] or {} (empty_count).
 
-    Items are parsed as ``map<string,string>`` so an absent key and a null
-    value stay apart; nested values arrive as their JSON text. Each source is
-    one global aggregate, so every (source, field) row exists even when both
+    Items are parsed as maps of variants, so an absent key and a null value
+    stay apart, and so do the number 0 and the text "0". Each source is one
+    global aggregate, so every (source, field) row exists even when both
     counts are 0.
     """
-    article_items = _pages_of(pages, ARTICLE_SOURCE).select(
-        F.explode(F.from_json("body", "array<map<string,string>>")).alias("m")
-    )
-    forum_items = _pages_of(pages, FORUM_SOURCE).select(
-        F.explode(
-            F.from_json("body", "struct<data: struct<children: array<struct<data: map<string,string>>>>>")[
-                "data"
-            ]["children"]
-        ).alias("child")
-    ).select(F.col("child.data").alias("m"))
-    return _audit(article_items, ARTICLE_SOURCE, ARTICLE_AUDIT_FIELDS).unionByName(
-        _audit(forum_items, FORUM_SOURCE, FORUM_AUDIT_FIELDS)
+    values = F.from_json("_raw", "map<string, variant>").alias("m")
+    return _audit(_article_elements(pages).select(values), ARTICLE_SOURCE, ARTICLE_AUDIT_FIELDS).unionByName(
+        _audit(_forum_elements(pages).select(values), FORUM_SOURCE, FORUM_AUDIT_FIELDS)
     )
 
 
-def _empty_json_text(value):
-    number = value.try_cast("double")
+def _is_zero(json_text):
+    """Whether JSON text is the number 0; texts keep their quotes and never are."""
+    return json_text.try_cast("double") == F.lit(0.0)
+
+
+def _empty_json_text(json_text):
     return (
-        value.isNull()
-        | (value == F.lit(""))
-        | (value == F.lit("[]"))
-        | (value == F.lit("{}"))
-        | (number.isNotNull() & (number == F.lit(0.0)))
+        json_text.isNull()
+        | json_text.isin("null", '""', "[]", "{}")
+        | F.coalesce(_is_zero(json_text), F.lit(False))
     )
 
 
@@ -217,7 +235,7 @@ def _audit(items: DataFrame, source: str, fields: list[str]) -> DataFrame:
     for i, name in enumerate(fields):
         present = F.coalesce(F.map_contains_key(m, F.lit(name)), F.lit(False))
         aggs.append(F.count_if(~present).alias(f"_a{i}"))
-        aggs.append(F.count_if(present & _empty_json_text(F.try_element_at(m, F.lit(name)))).alias(f"_e{i}"))
+        aggs.append(F.count_if(present & _empty_json_text(F.to_json(F.try_element_at(m, F.lit(name))))).alias(f"_e{i}"))
     rows = F.array(
         *[
             F.struct(

@@ -19,24 +19,27 @@ from keywatch.schemas import POST_SCHEMA
 POST_TABLE_COLUMNS = [f.name for f in POST_SCHEMA.fields]
 
 
-def upsert_by_key(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
+def upsert_by_key(target: DataFrame, source: DataFrame, key: str = "id", keys: DataFrame | None = None) -> DataFrame:
     """Source rows replace every target row with the same key; other target
-    rows stay. No recency check: the source always wins."""
-    keys = source.select(key).distinct()
+    rows stay. No recency check: the source always wins. ``keys`` may give
+    the source's keys from a cheaper place than the source itself."""
+    keys = (source if keys is None else keys).select(key).distinct()
     kept = target.join(keys, key, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
-def upsert_matches(target: DataFrame, source: DataFrame, replace_post: bool = True) -> DataFrame:
+def upsert_matches(target: DataFrame, source: DataFrame, replace_post: bool = True,
+                   posts: DataFrame | None = None) -> DataFrame:
     """Merge fresh enrichment rows into stored ones.
 
     ``replace_post=True`` replaces every stored row of each re-enriched id,
     so hits that no longer occur disappear. ``replace_post=False`` matches
     rows on (id, category, keyword) with null equal to null and keeps stored
-    rows no fresh row matches.
+    rows no fresh row matches. ``posts`` are the enriched posts; with benign
+    rows kept their ids are those of ``source``, and enrichment runs once.
     """
     if replace_post:
-        return upsert_by_key(target, source, "id")
+        return upsert_by_key(target, source, "id", posts)
     identity = ["id", "category", "keyword"]
     keys = source.select(*[F.col(c).alias(f"_k_{c}") for c in identity]).distinct()
     condition = reduce(

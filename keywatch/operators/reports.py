@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
 from keywatch.functions.times import instant_window_start, timestamp_literal
-from keywatch.operators.enrichment import ENRICHED_COLUMNS, match_keywords, threats_only
+from keywatch.operators.enrichment import ENRICHED_COLUMNS, threats_only
 
 # DataSketches HLL register count (log2). 2^14 registers: about 0.8% relative
 # standard error; small sets are counted exactly in the sketch's list mode.
@@ -148,15 +148,8 @@ def top_threat_authors(posts: DataFrame, lexicon: DataFrame, top: int = 10) -> D
     aggregated before ranking, so a prolific account (a bot writing a large
     share of all posts) is reduced map-side instead of moving whole.
     """
-    entries = lexicon_entries(lexicon)
-    if entries is not None:
-        threat = F.size(keyword_matches(lower_text(F.col("content")), entries)) > 0
-        flagged = posts.select("source", "author", threat.alias("_threat"))
-    else:
-        hit_ids = match_keywords(posts, lexicon).select("id").distinct().withColumn("_threat", F.lit(True))
-        flagged = posts.select("id", "source", "author").join(hit_ids, "id", "left").select(
-            "source", "author", F.coalesce("_threat", F.lit(False)).alias("_threat")
-        )
+    threat = F.size(keyword_matches(lower_text(F.col("content")), lexicon_entries(lexicon))) > 0
+    flagged = posts.select("source", "author", threat.alias("_threat"))
     per_author = flagged.groupBy("source", "author").agg(
         F.count_if("_threat").alias("threat_posts"),
         F.count(F.lit(1)).alias("total_posts"),

@@ -62,7 +62,8 @@ def retired_keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _merged_hit_store(spark: SparkSession, tables_dir: str, replace_post: bool, job: str) -> DataFrame:
     fresh = enriched_posts(spark, tables_dir)
-    merged = upsert_matches(read_table(spark, tables_dir, "hit_store"), fresh, replace_post=replace_post)
+    posts = read_table(spark, tables_dir, "post_store")
+    merged = upsert_matches(read_table(spark, tables_dir, "hit_store"), fresh, replace_post, posts)
     path = f"{new_run_dir(spark, job)}/hit_store"
     merged.write.parquet(path)
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path)

@@ -142,20 +142,3 @@ FORUM_POST_SCHEMA = StructType(
         StructField("created_utc", DoubleType()),
     ]
 )
-
-FORUM_LISTING_SCHEMA = StructType(
-    [
-        StructField(
-            "data",
-            StructType(
-                [
-                    StructField("after", StringType()),
-                    StructField(
-                        "children",
-                        ArrayType(StructType([StructField("data", FORUM_POST_SCHEMA)])),
-                    ),
-                ]
-            ),
-        )
-    ]
-)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keywatch.functions.keywords import lexicon_entries
@@ -27,8 +27,7 @@ VERSION_COLUMN = "load_seq"
 
 def enriched_stream(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Enrichment of a post stream with the lexicon collected once, now, so
-    it stays fixed for the life of the query (inlined, or for a large
-    lexicon a broadcast automaton and entry table).
+    it stays fixed for the life of the query.
 
     A ``load_seq`` column, when present, is carried through so that a
     micro-batch can keep only the newest version of each post.
@@ -42,9 +41,10 @@ def newest_versions(batch: DataFrame) -> DataFrame:
     """Within one micro-batch, keep only rows of the newest version of each post."""
     if VERSION_COLUMN not in batch.columns:
         return batch
-    newest = batch.groupBy("id").agg(F.max(VERSION_COLUMN).alias("_newest"))
+    # A window reads the batch once; joining it to its own maxima would match every post twice.
+    newest = F.max(VERSION_COLUMN).over(Window.partitionBy("id"))
     return (
-        batch.join(newest, "id")
+        batch.withColumn("_newest", newest)
         .where(F.col(VERSION_COLUMN) == F.col("_newest"))
         .drop("_newest", VERSION_COLUMN)
     )

@@ -93,3 +93,8 @@ def test_epoch_seconds(spark):
     df = spark.createDataFrame([(1782861890.977,), (0.0,), (1e20,), (None,)], "s double")
     got = [r[0] for r in df.select(epoch_seconds_to_instant(df.s)).collect()]
     assert got == [datetime(2026, 6, 30, 23, 24, 50, 977000), datetime(1970, 1, 1), None, None]
+
+
+def test_a_time_followed_by_a_newline_is_not_a_time(spark):
+    df = spark.createDataFrame([("2026-06-30T10:00:00Z\n",), ("2026-06-30T10:00:00Z",)], "t string")
+    assert [r[0] is None for r in df.select(parse_iso_instant(df.t)).collect()] == [True, False]

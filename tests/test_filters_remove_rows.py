@@ -35,5 +35,6 @@ def test_filter_keeps_some_and_drops_some(spark, tables_root, name, job, table,
 def test_archive_window_drops_old_pages(spark, tables_root):
     tables_dir = f"{tables_root}/sf0.01"
     pages = read_table(spark, tables_dir, "listing_pages").where(F.col("source") == "ledgerblog")
-    kept = collection.archive_pages_in_window(spark, tables_dir).count()
-    assert 0 < kept <= pages.count()
+    last = pages.agg(F.max("archive_date")).first()[0]
+    kept = listings.archive_pages_in_window(pages, last, days=0).count()
+    assert 0 < kept < pages.count()

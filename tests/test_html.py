@@ -59,3 +59,7 @@ def test_archive_items():
         {"article_id": "post-2", "title": "T2", "href": None, "summary": None},
     ]
     assert html.archive_articles("") == []
+
+
+def test_text_around_a_bare_less_than_is_one_node():
+    assert html.parse("<p>loss < 5%</p>").children[0].children == ["loss < 5%"]

@@ -1,27 +1,15 @@
-"""The automaton path for large lexicons gives the same rows as the
-inlined matcher."""
+"""Large lexicons with overlapping patterns, in batch and as a stream."""
 
 import random
 
 from keywatch.operators import enrichment
 from keywatch.schemas import LEXICON_SCHEMA
-from keywatch.sources.tables import read_table
 
 
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_automaton_equals_inline_on_stored_posts(spark, tables_root):
-    tables_dir = f"{tables_root}/sf0.01"
-    posts = read_table(spark, tables_dir, "post_store")
-    lexicon = read_table(spark, tables_dir, "threat_terms")
-    for keep_benign in (True, False):
-        inline = enrichment.enrich(posts, lexicon, keep_benign=keep_benign)
-        automaton = enrichment._enrich_by_join(posts, lexicon, keep_benign)
-        assert sorted_rows(automaton) == sorted_rows(inline)
-
-
 def test_automaton_with_many_overlapping_patterns(spark):
     rng = random.Random(11)
     alphabet = "abcÉé "
@@ -34,9 +22,11 @@ def test_automaton_with_many_overlapping_patterns(spark):
         "id string, source string, content string, created_at_utc timestamp",
     )
     lexicon = spark.createDataFrame(entries, LEXICON_SCHEMA)
-    assert sorted_rows(enrichment._enrich_by_join(posts, lexicon, True)) == sorted_rows(
-        enrichment.enrich(posts, lexicon, True)
-    )
+    expected = []
+    for i, text in enumerate(texts):
+        hits = [(c, p, s) for c, p, s in set(entries) if text and p.lower() in text.lower()]
+        expected += [(f"p{i}", "s", text, None, *hit) for hit in hits or [(None, None, None)]]
+    assert sorted_rows(enrichment.enrich(posts, lexicon, True)) == sorted(expected, key=repr)
 
 
 def test_stream_with_a_large_lexicon_equals_batch(spark):

@@ -106,3 +106,13 @@ def test_a_page_fetched_twice_lists_its_items_once(spark):
     ]
     parsed = listings.parse_article_listing(spark.createDataFrame(rows, LISTING_PAGE_SCHEMA)).collect()
     assert sorted((r["page"], r["pos"]) for r in parsed) == [(1, 0), (1, 1)]
+
+
+def test_a_bad_element_drops_alone_and_numbers_differ_from_text(spark):
+    # Made-up page: one element is not an object, one url is the number 0, one title is the text "0".
+    items = [article(1, "2026-06-30T00:00:00Z", title="0"), 7, article(3, "2026-06-30T00:00:00Z", url=0)]
+    pages = spark.createDataFrame([page(1, "articlehub", "latest", 1, json.dumps(items))], LISTING_PAGE_SCHEMA)
+    assert [row["pos"] for row in listings.parse_article_listing(pages).collect()] == [0, 2]
+    assert [row["pos"] for row in listings.article_items_passing(pages).collect()] == [0]
+    counts = {row["field"]: row["empty_count"] for row in listings.audit_fields(pages).collect() if row["source"] == "articlehub"}
+    assert counts["title"] == 0 and counts["url"] == 1

@@ -1,5 +1,8 @@
 """Keyword matching: literal, case-insensitive substrings, every entry once."""
 
+import random
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -122,3 +125,13 @@ def test_matches_equal_python_substring_test(spark, texts, patterns):
         if text and p.lower() in text.lower()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("size", [1, 600, 5000])
+def test_lexicons_of_any_size_match_alike(spark, size):
+    rng = random.Random(size)
+    entries = [(f"c{i % 7}", f"w{i}x", None if i % 5 == 0 else "low") for i in range(size)]
+    texts = [" ".join(f"W{rng.randint(0, 2 * size)}X" for _ in range(8)) for _ in range(50)] + [None, ""]
+    hits = enrich(posts(spark, texts), lexicon(spark, entries), keep_benign=False)
+    expected = {(f"p{i}", e[1]) for i, text in enumerate(texts) for e in entries if e[1] in (text or "").lower()}
+    assert {(r["id"], r["keyword"]) for r in hits.collect()} == expected

@@ -1,4 +1,4 @@
-"""Physical plans: matching stays in the JVM, reports never shuffle post
+"""Physical plans: each post is matched once, reports never shuffle post
 text, filters and column pruning reach the scan, and the newest hit per
 category is limited before its shuffle."""
 
@@ -20,13 +20,25 @@ def exchange_inputs(plan: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan)
 
 
-def test_enrichment_has_no_python_and_lowers_once(spark, tables_root):
+def matching_steps(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.M))
+
+
+def test_enrichment_matches_once_without_a_shuffle(spark, tables_root):
     plan = formatted(enrichment.enrich_posts_batch(spark, f"{tables_root}/sf0.01"))
-    assert "EvalPython" not in plan
+    assert matching_steps(plan) == 1
     assert "Exchange" not in plan
-    assert len(re.findall(r"lower\(content", plan)) == 1
-    # Scan, projections, generator and filter share one code-generated stage.
-    assert re.search(r"\(\d+\) Generate \[codegen id : 1\]", plan)
+
+
+def test_merges_match_each_post_once(spark, tables_root):
+    from keywatch.operators.merging import upsert_matches
+    from keywatch.sources.tables import read_table
+    from keywatch.streaming.enrichment import newest_versions
+
+    stored, hits = (read_table(spark, f"{tables_root}/sf0.01", name) for name in ("post_store", "hit_store"))
+    fresh = enrichment.enriched_posts(spark, f"{tables_root}/sf0.01")
+    assert matching_steps(formatted(upsert_matches(hits, fresh, posts=stored))) == 1
+    assert matching_steps(formatted(newest_versions(fresh.selectExpr("*", "1 AS load_seq")))) == 1
 
 
 def test_report_shuffles_carry_no_text(spark, tables_root):
@@ -58,24 +70,25 @@ def test_dedup_aggregates_partially(spark, tables_root):
     assert "Window" not in plan
 
 
-def test_upsert_reads_only_touched_dates_and_key_columns(spark):
-    from datetime import date, datetime
+def test_upsert_leaves_untouched_dates_alone(spark):
+    from datetime import datetime
+    from glob import glob
 
     from keywatch.operators.cleaning import with_event_date
     from keywatch.session import new_run_dir
-    from keywatch.sources.store import write_partitioned
+    from keywatch.sources.store import create_or_upsert, write_partitioned
 
     rows = [(f"p{i}", "s", None, None, None, None, datetime(2024, 1, 1 + i % 20), [], "x") for i in range(40)]
     fields = "id string, source string, author string, article_url string, title string, " \
              "short_description string, created_at_utc timestamp, tags array<string>, content string"
-    table = f"{new_run_dir(spark, 'test_upsert_plan')}/posts"
-    write_partitioned(with_event_date(spark.createDataFrame(rows, fields)), table)
-    target = spark.read.parquet(table)
-    touched = target.where(target.event_date.isin([date(2024, 1, 3)]))
-    partition_filters = formatted(touched).split("PartitionFilters:")[1].splitlines()[0]
-    assert "2024-01-03" in partition_filters
-    keys = target.select("id", "event_date")
-    assert "ReadSchema: struct<id:string>" in formatted(keys)
+    run = new_run_dir(spark, "test_upsert_dates")
+    write_partitioned(with_event_date(spark.createDataFrame(rows, fields)), f"{run}/posts")
+    before = set(glob(f"{run}/posts/*/*.parquet"))
+    changed = [(*rows[2][:8], "new")]
+    create_or_upsert(spark, f"{run}/posts", with_event_date(spark.createDataFrame(changed, fields)), f"{run}/staging")
+    gone = before - set(glob(f"{run}/posts/*/*.parquet"))
+    assert gone and all("event_date=2024-01-03" in path for path in gone)
+    assert {r.content for r in spark.read.parquet(f"{run}/posts").where("id = 'p2'").collect()} == {"new"}
 
 
 def test_each_article_page_is_parsed_once(spark, tables_root):
