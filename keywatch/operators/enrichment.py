@@ -45,6 +45,19 @@ def match_keywords(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return enrich(posts, lexicon, keep_benign=False).select("id", "category", "keyword", "severity")
 
 
+def hit_context(posts: DataFrame, lexicon: DataFrame, around: int = 40) -> DataFrame:
+    """Each (post, entry) hit with the 0-based place of its first occurrence and
+    the lower-cased text up to ``around`` characters on either side."""
+    text, needle = lower_text(F.col("content")), lower_text(F.col("keyword"))
+    first = F.greatest(F.col("hit_pos") - around, F.lit(0))
+    length = F.col("hit_pos") + F.length(needle) + around - first
+    return (
+        enrich(posts, lexicon, keep_benign=False)
+        .withColumn("hit_pos", F.position(needle, text) - 1)
+        .select("id", "category", "keyword", "severity", "hit_pos", F.substring(text, first + 1, length).alias("snippet"))
+    )
+
+
 def post_match_arrays(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each post with the array of entries it hits, ordered by category,
     keyword, then severity (null first); an empty array when none hit."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
 from keywatch.functions.times import instant_window_start, timestamp_literal
-from keywatch.operators.enrichment import ENRICHED_COLUMNS, threats_only
+from keywatch.operators.enrichment import ENRICHED_COLUMNS, enrich, threats_only
 
 # DataSketches HLL register count (log2). 2^14 registers: about 0.8% relative
 # standard error; small sets are counted exactly in the sketch's list mode.
@@ -45,6 +45,31 @@ def daily_threat_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
+SEVERITY_WEIGHTS = {"critical": 4, "high": 3, "medium": 2, "low": 1}
+
+
+def severity_weighted_daily_score(enriched: DataFrame) -> DataFrame:
+    """Threat match rows per (event_date, source) weighted by severity, the
+    riskiest first; a null or unknown severity weighs 0."""
+    weight = F.lit(0)
+    for severity, value in SEVERITY_WEIGHTS.items():
+        weight = F.when(F.col("severity") == F.lit(severity), F.lit(value)).otherwise(weight)
+    return (
+        threats_only(enriched)
+        .groupBy(event_date(), "source")
+        .agg(F.sum(weight).cast("long").alias("severity_score"))
+        .orderBy(F.col("severity_score").desc())
+    )
+
+
+def hits_by_feed(posts: DataFrame, lexicon: DataFrame, source: str) -> DataFrame:
+    """Hits of one source's posts per feed (their first tag) and day."""
+    hits = enrich(posts.where(F.col("source") == F.lit(source)), lexicon, keep_benign=False, carry=("tags",))
+    return hits.groupBy(F.get("tags", F.lit(0)).alias("feed"), event_date()).agg(
+        F.count(F.lit(1)).alias("threat_count")
+    )
+
+
 def daily_threat_ratio(enriched: DataFrame, grain: str = "row") -> DataFrame:
     """Share of threat rows among all rows per (event_date, source).
 

@@ -92,3 +92,9 @@ def reenrich_after_lexicon_change(spark: SparkSession, tables_dir: str) -> DataF
     read_table(spark, tables_dir, "hit_store").write.parquet(path)
     overwrite_table(enriched_posts(spark, tables_dir), path)
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+
+
+def hit_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text around each hit, so that it can be judged without the post."""
+    posts, lexicon = _posts_and_lexicon(spark, tables_dir)
+    return enrichment.hit_context(posts, lexicon)

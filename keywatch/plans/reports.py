@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keywatch.operators import reports
 from keywatch.operators.enrichment import threats_only
+from keywatch.operators.listings import FORUM_SOURCE
 from keywatch.plans.enrichment import enriched_posts
 from keywatch.plans.settings import AS_OF, REPORT_DAYS
 from keywatch.session import use_utc
@@ -88,3 +89,15 @@ def rolling_weekly_threat_counts(spark: SparkSession, tables_dir: str) -> DataFr
     """Daily hits per category with their trailing seven-day sum, from fresh
     enrichment of the stored posts."""
     return reports.rolling_weekly_threat_counts(enriched_posts(spark, tables_dir))
+
+
+def severity_weighted_daily_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and sources ranked by the severity of their stored hits."""
+    return reports.severity_weighted_daily_score(_hit_store(spark, tables_dir))
+
+
+def hits_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forum hits per feed and day from fresh enrichment of the stored posts."""
+    use_utc(spark)
+    posts, lexicon = (read_table(spark, tables_dir, name) for name in ("post_store", "threat_terms"))
+    return reports.hits_by_feed(posts, lexicon, FORUM_SOURCE)
