@@ -31,14 +31,23 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
     """(vec_id, vector) scaled to length 1, without null, zero, non-finite or incomplete vectors."""
-    values = F.col("embedding").cast("array<double>")
-    largest = F.array_max(F.transform(values, F.abs))  # scaling first keeps squares in range
-    scaled = F.transform(values, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (largest > 0)
-    return embeddings.where("vec_id IS NOT NULL").where(usable).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: x / length + 0.0).alias("vector")
+
+    def batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            ids, vectors = [], []
+            for vec_id, values in zip(batch["vec_id"].to_pylist(), batch["vector"].to_pylist()):
+                values = np.array(values, float)
+                if np.isfinite(values).all() and values.any():
+                    values = values / np.abs(values).max()  # first, to keep the squares in range
+                    ids.append(vec_id)
+                    vectors.append(values / np.sqrt(values @ values) + 0.0)
+            columns = [pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "vector"])
+
+    rows = embeddings.where("vec_id IS NOT NULL AND embedding IS NOT NULL").select(
+        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
+    return rows.mapInArrow(batches, "vec_id long, vector array<double>")
 
 
 def shard_members(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
