@@ -70,7 +70,10 @@ def dedup_landed(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_raw_posts(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+LANDING_ORDER = ["landed_at", "created_at_utc", "content"]
+
+
+def clean_raw_posts(raw: DataFrame, per: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed records to one typed post per id.
 
     Null id or content drops the record. The creation time is parsed from
@@ -78,15 +81,16 @@ def clean_raw_posts(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     record stays. Per id the latest landed record wins, ties to the later
     parsed time, then the greater content. Parsing happens before the
     dedup, so ties compare instants rather than text. Columns named in
-    ``per`` split the dedup (one post per id and value) and are kept.
+    ``per`` split the dedup (one post per id and value) and are kept;
+    ``keep=("landed_at",)`` keeps the landing time after the post.
     """
     typed = drop_incomplete(raw).withColumn(
         "created_at_utc", parse_iso_instant(F.col("created_at_utc"))
     )
     best = latest_per_key(
-        typed.select(*per, *POST_FIELDS, "landed_at"), [*per, "id"], ["landed_at", "created_at_utc", "content"]
+        typed.select(*per, *POST_FIELDS, "landed_at"), [*per, "id"], LANDING_ORDER
     )
-    return best.select(*per, *POST_FIELDS)
+    return best.select(*per, *POST_FIELDS, *keep)
 
 
 def with_event_date(posts: DataFrame) -> DataFrame:
@@ -94,10 +98,25 @@ def with_event_date(posts: DataFrame) -> DataFrame:
     return posts.withColumn("event_date", F.to_date(F.col("created_at_utc")))
 
 
-def load_batch(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+def load_batch(raw: DataFrame, per: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed records as a posts-table batch: cleaned, one row per id (and
     value of the ``per`` columns), dated."""
-    return with_event_date(clean_raw_posts(raw, per))
+    return with_event_date(clean_raw_posts(raw, per, keep))
+
+
+def later_landings(batch: DataFrame, stored: DataFrame, landings: DataFrame) -> DataFrame:
+    """Posts of a batch that win over the landing their stored row came from.
+
+    ``batch`` carries ``landed_at``; ``landings(id, landed_at)`` are those
+    loaded earlier. The order is that of the dedup, ties included, so a set
+    of landings gives the same table in whatever batches it arrives. A
+    stored row without an earlier landing always gives way.
+    """
+    ids = batch.select("id")
+    held = landings.join(ids, "id", "left_semi").groupBy("id").agg(F.max("landed_at").alias("landed_at"))
+    held = stored.join(held, "id").select(*batch.columns, F.lit(False).alias("_arrived"))
+    both = batch.withColumn("_arrived", F.lit(True)).unionByName(held)
+    return latest_per_key(both, "id", LANDING_ORDER).where("_arrived").drop("_arrived")
 
 
 def filter_recent_text(raw: DataFrame, as_of, days: int = 5) -> DataFrame:
@@ -127,6 +146,31 @@ def landing_row_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def failed_rules() -> dict[str, Column]:
+    """Rules for landed records, each true where a record fails it."""
+    prefix = F.concat("source", F.lit("__"))
+    passes = {
+        "id_format": F.startswith("id", prefix) & (F.length("id") > F.length(prefix)),
+        "item_id": F.col("id") != F.concat(prefix, F.lit("0")),
+        "full_link": F.col("article_url").startswith("http://") | F.col("article_url").startswith("https://"),
+        "created_time": parse_iso_instant(F.col("created_at_utc")).isNotNull(),
+        "min_length": F.length("content") > 50,
+    }
+    # An id or source that is null fails id_format, not item_id as well.
+    return {rule: ~F.coalesce(passed, F.lit(rule == "item_id")) for rule, passed in passes.items()}
+
+
+def check_landed_posts(raw: DataFrame) -> DataFrame:
+    """Per source and rule, the landed records and those that fail the rule."""
+    rules = failed_rules()
+    counts = raw.groupBy("source").agg(
+        F.count(F.lit(1)).alias("total_records"), *[F.count_if(failed).alias(rule) for rule, failed in rules.items()]
+    )
+    return counts.unpivot(["source", "total_records"], list(rules), "rule", "failed_records").select(
+        "source", "rule", "total_records", "failed_records"
+    )
+
+
 def corrupt_file_counts(raw: DataFrame) -> DataFrame:
     """Chunk files holding rows left by truncation, with corrupt and total counts."""
     return (

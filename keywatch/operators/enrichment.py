@@ -7,7 +7,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywatch.functions.keywords import keyword_matches, lexicon_entries, lower_text
@@ -85,3 +85,102 @@ def retired_keyword_hits(enriched: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("id").alias("post_count"),
     )
+
+
+def audit_stored_hits(posts: DataFrame, lexicon: DataFrame, stored: DataFrame) -> DataFrame:
+    """Ids whose stored enrichment rows differ from a fresh enrichment.
+
+    ``problem`` is 'orphaned' (no such post), 'never_enriched' (no stored row,
+    not even a benign one) or 'outdated'; ``missing_hits`` and ``extra_hits``
+    count the distinct hits found on one side only. Correct ids are absent.
+    Both sides are counted together by id and hit, nulls included, so post
+    text is not shuffled.
+    """
+    hit = ["id", "category", "keyword", "severity"]
+    fresh = enrich(posts, lexicon).select(*hit, F.lit(True).alias("fresh"), F.lit(False).alias("stored"))
+    kept = stored.select(*hit, F.lit(False).alias("fresh"), F.lit(True).alias("stored"))
+    sides = fresh.unionByName(kept).groupBy(*hit).agg(F.bool_or("fresh").alias("fresh"), F.bool_or("stored").alias("stored"))
+    is_hit = F.col("category").isNotNull()
+    ids = sides.groupBy("id").agg(
+        F.bool_or("fresh").alias("posted"),
+        F.bool_or("stored").alias("enriched"),
+        F.count_if(is_hit & ~F.col("stored")).alias("missing_hits"),
+        F.count_if(is_hit & ~F.col("fresh")).alias("extra_hits"),
+    )
+    problem = (
+        F.when(~F.col("posted"), "orphaned")
+        .when(~F.col("enriched"), "never_enriched")
+        .when(F.col("missing_hits") + F.col("extra_hits") > 0, "outdated")
+    )
+    return ids.select("id", problem.alias("problem"), "missing_hits", "extra_hits").where("problem IS NOT NULL")
+
+
+def backtest_lexicon(posts: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Daily hits per source and category under two lexicons, side by side.
+
+    Each post is read once and matched with both.
+    """
+
+    def hits(lexicon: DataFrame, is_proposed: bool) -> Column:
+        matches = keyword_matches(lower_text(F.col("content")), lexicon_entries(lexicon))
+        return F.transform(matches, lambda m: F.struct(m["category"].alias("category"), F.lit(is_proposed).alias("proposed")))
+
+    both = posts.select(
+        F.to_date("created_at_utc").alias("event_date"),
+        "source",
+        F.inline(F.concat(hits(current, False), hits(proposed, True))),
+    )
+    return both.groupBy("event_date", "source", "category").agg(
+        F.count_if(~F.col("proposed")).alias("current_count"), F.count_if("proposed").alias("proposed_count")
+    )
+
+
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def words_of(text: Column) -> Column:
+    """Distinct lower-cased words: runs of letters, marks and decimal digits."""
+    return F.array_distinct(F.regexp_extract_all(lower_text(text), F.lit(WORD), F.lit(0)))
+
+
+def category_word_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(word, category, posts): the posts that hold a word and hit a category.
+
+    A null word stands for all posts, a null category for hits of any kind or
+    none, so the totals come from the same pass.
+    """
+    hits = keyword_matches(lower_text(F.col("content")), lexicon_entries(lexicon))
+    nothing = F.array(F.lit(None).cast("string"))
+    found = posts.select(
+        F.concat(nothing, F.array_distinct(F.transform(hits, lambda m: m["category"]))).alias("categories"),
+        F.explode(F.concat(nothing, F.coalesce(words_of(F.col("content")), F.array().cast("array<string>")))).alias("word"),
+    )
+    return found.select("word", F.explode("categories").alias("category")).groupBy("word", "category").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+
+
+def suggest_lexicon_terms(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Words by how much more common they are among posts hitting a category.
+
+    ``counts`` come from :func:`category_word_counts`, written to a table,
+    as they are read twice. Words that the lexicon has, or that contain one
+    of its patterns, are left out.
+    """
+    entry = F.struct("category", "posts")
+    by_word = counts.groupBy("word").agg(
+        F.max(F.when(F.col("category").isNull(), F.col("posts"))).alias("all_posts"),
+        F.collect_list(F.when(F.col("category").isNotNull(), entry)).alias("hits"),  # one per category at most
+    )
+    known = lexicon.select(F.explode(words_of(F.col("pattern"))).alias("word")).distinct()
+    new = by_word.where("word IS NOT NULL AND size(hits) > 0").join(known, "word", "left_anti")
+    new = new.where(F.size(keyword_matches(F.col("word"), lexicon_entries(lexicon))) == 0)
+    totals = counts.where("word IS NULL")
+    hitting = totals.where("category IS NOT NULL").select("category", F.col("posts").alias("hitting"))
+    stored = totals.where("category IS NULL").select(F.col("posts").alias("stored"))
+    lift = (F.col("category_posts") / F.col("hitting")) / (F.col("all_posts") / F.col("stored"))
+    return (
+        new.select("word", "all_posts", F.inline("hits").alias("category", "category_posts"))
+        .join(F.broadcast(hitting.join(stored)), "category")  # a row per category of the lexicon
+        .select("category", "word", "category_posts", "all_posts", lift.alias("lift"))
+    )

@@ -51,9 +51,9 @@ def upsert_matches(target: DataFrame, source: DataFrame, replace_post: bool = Tr
     return kept.unionByName(source.select(*target.columns))
 
 
-def changed_posts(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch posts that are new (``change='insert'``) or differ from their
-    stored row in any column (``'update'``); equal rows drop.
+def with_change(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Batch posts with ``change``: 'insert' when new, 'update' when they
+    differ from their stored row in any column, null when they equal it.
 
     Columns compare null-safely; arrays element by element. The stored
     table is first cut down to the batch's ids with a semi join (the ids
@@ -62,17 +62,17 @@ def changed_posts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """
     candidates = stored.join(batch.select("id"), "id", "left_semi")
     stored_cols = candidates.select(*[F.col(c).alias(f"_s_{c}") for c in POST_TABLE_COLUMNS])
-    joined = batch.select(*POST_TABLE_COLUMNS).join(
-        stored_cols, F.col("id") == F.col("_s_id"), "left"
-    )
+    joined = batch.join(stored_cols, F.col("id") == F.col("_s_id"), "left")
     same = reduce(
         lambda acc, c: acc & F.col(c).eqNullSafe(F.col(f"_s_{c}")),
         POST_TABLE_COLUMNS[1:],
         F.lit(True),
     )
     change = F.when(F.col("_s_id").isNull(), F.lit("insert")).when(~same, F.lit("update"))
-    return (
-        joined.withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .select(*POST_TABLE_COLUMNS, "change")
-    )
+    return joined.select(*batch.columns, change.alias("change"))
+
+
+def changed_posts(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """New and changed posts of a batch with their kind of change; posts
+    equal to their stored row drop."""
+    return with_change(batch.select(*POST_TABLE_COLUMNS), stored).where(F.col("change").isNotNull())

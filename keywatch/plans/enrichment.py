@@ -98,3 +98,19 @@ def hit_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text around each hit, so that it can be judged without the post."""
     posts, lexicon = _posts_and_lexicon(spark, tables_dir)
     return enrichment.hit_context(posts, lexicon)
+
+
+def audit_stored_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose stored hits are missing, outdated or orphaned, to repair
+    what lost batches, edits and lexicon changes left behind."""
+    posts, lexicon = _posts_and_lexicon(spark, tables_dir)
+    return enrichment.audit_stored_hits(posts, lexicon, read_table(spark, tables_dir, "hit_store"))
+
+
+def suggest_lexicon_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words unusually common in posts of a category that the lexicon lacks."""
+    posts, lexicon = _posts_and_lexicon(spark, tables_dir)
+    counts = enrichment.category_word_counts(posts, lexicon)
+    path = f"{new_run_dir(spark, 'suggest_lexicon_terms')}/word_counts"
+    counts.write.parquet(path)
+    return enrichment.suggest_lexicon_terms(spark.read.schema(counts.schema).parquet(path), lexicon)

@@ -66,6 +66,12 @@ def landing_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.landing_row_counts(_raw(spark, tables_dir))
 
 
+def check_landed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records per source that fail each rule of the posts schema, to
+    catch a broken collector before its records reach the posts table."""
+    return cleaning.check_landed_posts(_raw(spark, tables_dir))
+
+
 def corrupt_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk files holding rows left by truncation."""
     return cleaning.corrupt_file_counts(_raw(spark, tables_dir))

@@ -14,3 +14,5 @@ LEXICON_DOC_NAME = "with_empty_category"
 # Files per micro-batch of the streaming jobs: a backlog is split into
 # bounded micro-batches instead of one that holds everything.
 STREAM_FILES_PER_TRIGGER = 1000
+# The lexicon whose next version is backtested before it replaces the table.
+PROPOSED_LEXICON_NAME = "central_watchlist"

@@ -64,8 +64,8 @@ def _ingest_stage(spark: SparkSession, tables_dir: str, run: str) -> tuple[str,
 
 def stream_ingest_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed records into the posts table (which starts as the
-    stored posts), appending new or changed posts to a change folder;
-    return the final posts table."""
+    stored posts), appending the loaded posts with their kind of change to a
+    change folder; return the final posts table."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_ingest_landed_records")
     posts_table, _ = _ingest_stage(spark, tables_dir, run)
@@ -73,8 +73,9 @@ def stream_ingest_landed_records(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_ingest_and_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming ingest, then streaming enrichment of its change folder into
-    the enriched table (which starts as the stored enrichment rows)."""
+    """Streaming ingest, then streaming enrichment of every post it loaded,
+    changed or not, into the enriched table (which starts as the stored
+    enrichment rows)."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_ingest_and_enrich")
     _, changes = _ingest_stage(spark, tables_dir, run)

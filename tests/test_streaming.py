@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from keywatch.operators.cleaning import load_batch
 from keywatch.operators.enrichment import enrich
-from keywatch.operators.merging import upsert_matches
+from keywatch.operators.merging import upsert_by_key, upsert_matches
 from keywatch.operators.reports import daily_threat_counts, latest_per_category
 from keywatch.schemas import ENRICHED_SCHEMA, LEXICON_SCHEMA, POST_SCHEMA, RAW_POST_SCHEMA
 from keywatch.session import new_run_dir
@@ -139,6 +140,33 @@ def test_streaming_ingest_then_enrichment(spark):
     assert len([r for r in got if r[0] == "zz"]) == 2
 
 
+def test_streaming_ingest_in_any_file_order_equals_one_load(spark):
+    posts, lexicon, _ = frames(spark)
+    run = new_run_dir(spark, "test_ingest_order")
+    landings = [
+        [raw(0, "newest", 5), raw(1, "tie b", 3), raw(2, "first", 1)],
+        [raw(0, "older", 2), raw(1, "tie a", 3), raw(2, "second", 2)],
+        [raw(1, "tie c", 3), raw(2, None, 9), (*POSTS[3][:6], None, [], POSTS[3][8], "f.json", datetime(2024, 2, 1))],
+        [raw(0, "oldest", 1)],
+    ]
+    table, changes = f"{run}/posts", f"{run}/changes"
+    write_partitioned(posts, table)
+    for rows in landings:
+        spark.createDataFrame(rows, RAW_POST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/landed")
+        run_ingest(spark, f"{run}/landed", table, changes, f"{run}/checkpoint", f"{run}/staging")
+    batch = load_batch(spark.createDataFrame(sum(landings, []), RAW_POST_SCHEMA))
+    stored = spark.read.schema(POST_SCHEMA).parquet(table)
+    assert sorted_rows(stored) == sorted_rows(upsert_by_key(posts, batch))
+    assert {r["content"] for r in stored.where("id in ('p0', 'p1', 'p2')").collect()} == {"newest", "tie c", "second"}
+
+    # p3 landed equal to its stored row, so its outdated hit goes.
+    outdated = [("p3", "s", "EXPLOIT", None, "net", "retired", None)]
+    seed_enriched_table(spark.createDataFrame(outdated, ENRICHED_SCHEMA), f"{run}/enriched")
+    stream = enriched_stream(read_change_stream(spark, changes), lexicon)
+    run_to_end(start_batches(stream, enrichment_sink(f"{run}/enriched", f"{run}/staging-e"), f"{run}/checkpoint-e"))
+    assert sorted_rows(read_enriched_table(spark, f"{run}/enriched")) == sorted_rows(enrich(batch, lexicon))
+
+
 def test_ingest_batch_replayed_after_its_merge_keeps_its_changes(spark):
     from keywatch.streaming.ingest import ingest_sink
 
