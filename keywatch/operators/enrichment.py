@@ -135,12 +135,13 @@ def backtest_lexicon(posts: DataFrame, current: DataFrame, proposed: DataFrame)
     )
 
 
-WORD = r"[\p{L}\p{M}\p{Nd}]+"
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{Nd}]+"
 
 
 def words_of(text: Column) -> Column:
     """Distinct lower-cased words: runs of letters, marks and decimal digits."""
-    return F.array_distinct(F.regexp_extract_all(lower_text(text), F.lit(WORD), F.lit(0)))
+    # Splitting is linear in the text; regexp_extract_all copies the text for every match.
+    return F.array_remove(F.array_distinct(F.split(lower_text(text), BETWEEN_WORDS)), "")
 
 
 def category_word_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
