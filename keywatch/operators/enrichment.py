@@ -152,10 +152,12 @@ def category_word_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     hits = keyword_matches(lower_text(F.col("content")), lexicon_entries(lexicon))
     nothing = F.array(F.lit(None).cast("string"))
-    found = posts.select(
+    # Matched before the words are exploded, so once per post and not once per word.
+    matched = posts.select(
         F.concat(nothing, F.array_distinct(F.transform(hits, lambda m: m["category"]))).alias("categories"),
-        F.explode(F.concat(nothing, F.coalesce(words_of(F.col("content")), F.array().cast("array<string>")))).alias("word"),
+        F.concat(nothing, F.coalesce(words_of(F.col("content")), F.array().cast("array<string>"))).alias("words"),
     )
+    found = matched.select("categories", F.explode("words").alias("word"))
     return found.select("word", F.explode("categories").alias("category")).groupBy("word", "category").agg(
         F.count(F.lit(1)).alias("posts")
     )
@@ -176,12 +178,10 @@ def suggest_lexicon_terms(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     known = lexicon.select(F.explode(words_of(F.col("pattern"))).alias("word")).distinct()
     new = by_word.where("word IS NOT NULL AND size(hits) > 0").join(known, "word", "left_anti")
     new = new.where(F.size(keyword_matches(F.col("word"), lexicon_entries(lexicon))) == 0)
-    totals = counts.where("word IS NULL")
-    hitting = totals.where("category IS NOT NULL").select("category", F.col("posts").alias("hitting"))
-    stored = totals.where("category IS NULL").select(F.col("posts").alias("stored"))
+    totals = by_word.where("word IS NULL").select(F.col("all_posts").alias("stored"), F.inline("hits").alias("category", "hitting"))
     lift = (F.col("category_posts") / F.col("hitting")) / (F.col("all_posts") / F.col("stored"))
     return (
         new.select("word", "all_posts", F.inline("hits").alias("category", "category_posts"))
-        .join(F.broadcast(hitting.join(stored)), "category")  # a row per category of the lexicon
+        .join(F.broadcast(totals), "category")  # a row per category of the lexicon
         .select("category", "word", "category_posts", "all_posts", lift.alias("lift"))
     )
