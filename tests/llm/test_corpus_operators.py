@@ -138,6 +138,23 @@ def test_lines_drop_near_copies_only(spark):
     assert result[1].text == f"Own {VOCABULARY[3]} words stand here alone.\nshort one" and result[1].n_removed_lines == 1
 
 
+def test_lines_with_replaced_words_are_all_found(spark):
+    chance, made = random.Random(5), []  # made-up lines, each with an edited copy
+    for at in range(150):
+        line = chance.choices(VOCABULARY, k=chance.choice([5, 9, 10, 12, 14, 19, 40, 90]))
+        copy = list(line)
+        for _ in range(chance.randint(1, len(line) // 5 + 1)):
+            place, edit = chance.randrange(len(copy)), chance.randrange(3)
+            copy[place : place + (edit != 0)] = [chance.choice(VOCABULARY)] if edit != 1 else []
+        made += [line, copy]
+    usable = [at for at, line in enumerate(made) if len(line) >= lines.MIN_WORDS]
+    first = smallest_reachable(usable, lambda a, b: lines.similar(made[a], made[b]))
+    docs = spark.createDataFrame([(at, " ".join(line)) for at, line in enumerate(made)], "doc_id long, text string")
+    result = by_id(lines.dedup_lines(docs))
+    assert {at: result[at].n_removed_lines for at in usable} == {at: int(first[at] != at) for at in usable}
+    assert sum(first[at] != at for at in usable) > 75
+
+
 def test_line_edit_distance():
     def table(a, b):
         row = list(range(len(b) + 1))
