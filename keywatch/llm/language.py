@@ -85,7 +85,7 @@ class LanguageModel:
 
     def __init__(self, references: dict[str, str]) -> None:
         points = {language: letters_of(text) for language, text in references.items()}
-        size = min([REFERENCE_CHARS, *map(len, points.values())])
+        points = {language: found[:REFERENCE_CHARS] for language, found in points.items()}
         frequent = Counter(np.concatenate([np.zeros(0, np.uint32), *points.values()]).tolist())
         frequent.pop(32, None)
         self.symbols = np.full(0x110000, RARE, np.uint8)
@@ -93,8 +93,10 @@ class LanguageModel:
         for symbol, (point, _) in enumerate(frequent.most_common(LETTERS), 1):
             self.symbols[point] = symbol
         self.languages = sorted(points)
-        # Equally long references make phrase counts comparable between languages.
-        self.automata = [suffix_automaton(self.symbols[points[name][:size]].tolist()) for name in self.languages]
+        self.automata = [suffix_automaton(self.symbols[points[name]].tolist()) for name in self.languages]
+        # A phrase is named by its place in the reference and the letter that ends it. That
+        # costs more in a long reference, which makes references of any length comparable.
+        self.costs = np.array([np.log(max(len(points[name]), 1) * LETTERS) for name in self.languages])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text."""
@@ -113,6 +115,7 @@ class LanguageModel:
                 phrases[row] += np.bincount(owner[at : at + LANES], found, len(texts))
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        phrases *= self.costs[:, None]
         ordered = np.sort(phrases, axis=0)
         second = ordered[min(1, len(ordered) - 1)]
         known = lengths > 0
@@ -150,8 +153,9 @@ def identify_languages(docs: DataFrame, folds: int = 3, fold: int = 1) -> DataFr
     Returns (doc_id, held_out, lang_pred, score) per row. The model learns
     from the rows outside the held-out fold only, and sees nothing but texts
     when it predicts. A text's language is the one whose reference text covers
-    its letters with the fewest phrases; ties go to the first name. Score is
-    the runner-up's share of the best two phrase counts, so 0.5 is a tie. A
+    its letters with the cheapest phrases, each costing the logarithm of the
+    reference's length; ties go to the first name. Score is the runner-up's
+    share of the best two costs, so 0.5 is a tie. A
     text that is null or has no letter, or any text when nothing was labelled,
     gets ``und`` and score 0.
     """

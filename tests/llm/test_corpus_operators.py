@@ -155,6 +155,16 @@ def test_lines_with_replaced_words_are_all_found(spark):
     assert sum(first[at] != at for at in usable) > 75
 
 
+def test_language_with_a_short_reference_leaves_the_others_right():
+    def made_up(letters, seed):
+        return " ".join("".join(random.Random(seed * 1000 + at).choices(letters, k=5)) for at in range(300))
+
+    known = {"aa": "aaabeilnor", "bb": "abeeeiknorz"}
+    model = language.LanguageModel({name: made_up(letters, 1) for name, letters in known.items()} | {"rare": "one"})
+    texts = [made_up(letters, seed)[:600] for letters in known.values() for seed in range(2, 12)]
+    assert model.predict(texts)[0] == ["aa"] * 10 + ["bb"] * 10
+
+
 def test_line_edit_distance():
     def table(a, b):
         row = list(range(len(b) + 1))
