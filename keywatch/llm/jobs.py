@@ -3,8 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from keywatch.llm import decontamination, embeddings, language, lines, mixing, quality, simhash, substrings, tokens, toxicity
+from pyspark.sql import functions as F
+
+from keywatch.llm import (
+    decontamination,
+    embeddings,
+    language,
+    lines,
+    mixing,
+    quality,
+    search,
+    sharding,
+    simhash,
+    substrings,
+    tokens,
+    toxicity,
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +73,22 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document."""
     return language.identify_languages(_read(spark, tables_dir, "documents"))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of each document in a uniform shuffle over eight shards, with the size and checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffle_into_shards(_read(spark, tables_dir, "documents")).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -1,15 +1,32 @@
 """Corpus operators on small made-up rows, against brute force where results are exact."""
 
 import hashlib
+import math
 import os
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keywatch.llm import decontamination, embeddings, language, lines, mixing, quality, simhash, substrings, tokens, toxicity
+from keywatch.llm import (
+    decontamination,
+    embeddings,
+    language,
+    lines,
+    mixing,
+    prefixes,
+    quality,
+    search,
+    sharding,
+    simhash,
+    substrings,
+    tokens,
+    toxicity,
+)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, lines int, size int"
 VOCABULARY = [a + b for a in ("ba", "ne", "lo", "tri", "sko", "ul") for b in ("ra", "min", "dos", "ep", "va", "lit", "qu")]
@@ -235,6 +252,8 @@ def test_embeddings_equal_brute_force(spark):
 
 
 OPERATORS = {
+    "search": lambda docs, labels, benchmark: search.search_documents(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),
+    "sharding": lambda docs, labels, benchmark: sharding.shuffle_into_shards(docs),
     "simhash": lambda docs, labels, benchmark: simhash.keep_first_of_groups(docs),
     "substrings": lambda docs, labels, benchmark: substrings.keep_first_passages(docs),
     "tokens": lambda docs, labels, benchmark: tokens.count_tokens(docs),
@@ -256,3 +275,77 @@ def test_empty_tables_and_odd_rows(name, docs, labels, benchmark):
     assert operator(docs.limit(0), labels.limit(0), benchmark.limit(0)).count() == 0
     assert operator(docs, labels.limit(0), benchmark.limit(0)).count() > 0
     assert operator(docs.withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id"))), labels, benchmark).count() > 0
+
+
+def test_search_equals_brute_force(spark):
+    chance = random.Random(3)  # made-up texts of common and rare words, with copies, so that scores tie
+    texts = [" ".join(chance.choices(VOCABULARY, range(1, len(VOCABULARY) + 1), k=chance.choice([3, 20, 80]))) for _ in range(400)]
+    texts += [*texts[:30], None, "", "...", "Ünï-CÖDE x2", texts[0].upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    items = {at: text for at, text in enumerate([*texts[:25], f"{VOCABULARY[0]} " * 9, "ünï", "x2; CÖDE", "unknown", "", None])}
+    table = spark.createDataFrame([*items.items(), *items.items()], "item_id long, text string")
+
+    def bag(text):
+        return Counter(re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda hit: hit[0].lower(), text or "")))
+
+    bags = [bag(text) for text in texts]
+    documents, length = sum(map(bool, bags)), sum(found.total() for found in bags)
+    expected = set()
+    for item_id, item in items.items():
+        scores = []
+        for doc_id, found in enumerate(bags):
+            score, longer = 0, 25 + 75 * found.total() * documents // length
+            for term, times in bag(item).items():
+                weight = math.floor(1000 * math.log((2 * documents + 2) / (2 * sum(term in other for other in bags) + 1)))
+                score += times * weight * (10**9 * found[term] // (1000 * found[term] + 8 * longer)) if found[term] else 0
+            scores += [(-score, doc_id)] if score > 0 else []
+        expected |= {(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scores)[:10], 1)}
+    result = [tuple(row) for row in search.search_documents(docs, table).collect()]
+    assert len(result) == len(expected) and set(result) == expected
+
+
+def test_shards_have_exact_sizes_and_gapless_slots(spark):
+    docs = spark.createDataFrame([(at % 900 or None, f"t{at}", "old") for at in range(1003)], "doc_id long, text string, slot string")
+    result = sharding.shuffle_into_shards(docs.repartition(7), 8).collect()
+    assert sorted(row.text for row in result) == sorted(f"t{at}" for at in range(1003))
+    slots = defaultdict(list)
+    for row in result:
+        slots[row.shard].append(row.slot)
+    assert sorted(map(len, slots.values())) == [125] * 5 + [126] * 3
+    assert all(sorted(found) == list(range(len(found))) for found in slots.values())
+
+
+def test_communication_matrix_is_exact_and_fair():
+    starts, sizes = np.array([0, 4, 4, 9, 12]), np.array([6, 3, 3])
+    drawn = []
+    for seed in range(3000):
+        matrix = np.array([sharding.matrix_row(starts, sizes, part, seed) for part in range(4)])
+        assert (matrix.sum(axis=0) == sizes).all() and (matrix.sum(axis=1) == np.diff(starts)).all() and matrix.min() >= 0
+        drawn.append(matrix[0])
+    assert np.allclose(np.mean(drawn, axis=0), [2, 1, 1], atol=0.06)
+    # The variance of a hypergeometric number: 4 draws from 6 and 6.
+    assert abs(np.var([row[0] for row in drawn]) - 4 * 0.25 * 8 / 11) < 0.06
+
+
+def test_large_hypergeometric_numbers():
+    draws = [sharding.draw_good(np.random.default_rng(seed), 3 * 10**9, 10**9, 1000) for seed in range(400)]
+    assert abs(np.mean(draws) - 750) < 3 and abs(np.std(draws) - 13.7) < 2
+    assert sharding.draw_good(np.random.default_rng(1), 3 * 10**9, 0, 10**9) == 10**9
+
+
+def test_prefix_trie(spark):
+    # Made-up chat turns; one letter stands for a turn.
+    talks = {1: "abc", 2: "abd", 3: "a", 4: "", 5: "abc", 6: "xyzxyzxyzxyzxyzxyz", 7: "abcdefghij", 9: "abc"}
+    turns = [(at, place, "user" if place % 2 else None, turn * 3) for at, talk in talks.items() for place, turn in enumerate(talk)]
+    turns += [(8, None, None, None), (8, 4, "user", "late"), (None, 1, "user", "lost")]
+    schema = "conv_id long, turn long, role string, text string"
+    table = spark.createDataFrame(turns, schema).withColumn("depth", F.lit("other"))
+    result = {(row.conv_id, row.depth): row for row in prefixes.prefix_trie(table, spark.range(1, 10).toDF("conv_id")).collect()}
+    assert len(result) == 1 + 18 + 10 + 1 + 2
+    root, shared, last = result[1, 0], result[1, 3], result[6, 18]
+    assert (root.parent_conv_id, root.n_convs, root.n_children, root.n_leaves) == (None, 9, 3, 4)
+    assert root.saved_tokens == 3 * (5 + 4 + 3) and result[2, 3].parent_conv_id == 1
+    assert (shared.n_convs, shared.n_children, shared.n_leaves, shared.saved_tokens) == (4, 1, 1, 9)
+    assert shared.ends_sha256 == hashlib.sha256(b"1,5,9").hexdigest() and root.ends_sha256 == hashlib.sha256(b"4").hexdigest()
+    assert (last.parent_conv_id, last.n_convs, last.n_leaves, last.saved_tokens) == (6, 1, 1, 0)
+    assert prefixes.prefix_trie(table.limit(0)).count() == 0
