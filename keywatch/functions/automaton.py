@@ -2,7 +2,7 @@
 
 An Aho-Corasick automaton finds every occurrence of every pattern, overlaps
 included. The lexicon entries travel to executors as a broadcast variable;
-each Python worker builds the automaton once and keeps it for later batches.
+each task builds the automaton once and keeps it for later batches.
 Texts and patterns arrive lower-cased by Spark.
 """
 

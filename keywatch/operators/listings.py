@@ -33,23 +33,36 @@ def _pages_of(pages: DataFrame, source: str) -> DataFrame:
     return pages.where(F.col("source") == F.lit(source)).dropDuplicates(["crawl_id", "page"])
 
 
+def _typed_page():
+    """The page as a variant, which tells texts from objects; null where no text starts like an object."""
+    return F.when(F.col("body").rlike(r'"(\{|\\u007[bB])'), F.try_parse_json("body")).alias("_page")
+
+
+def _is_object(value):
+    """Whether an element is a JSON object and not text that holds one."""
+    typed = F.coalesce(F.to_json(value).startswith("{"), F.lit(False))
+    return F.col("_raw").startswith("{") & (F.col("_page").isNull() | typed)
+
+
 def _article_elements(pages: DataFrame) -> DataFrame:
     """The objects in each article-API page as JSON text (``_raw``), with their
     0-based position. Elements are parsed one by one, so an element that is
     not an object drops alone."""
-    return _pages_of(pages, ARTICLE_SOURCE).select(
-        "crawl_id", "feed", "page", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "_raw")
-    ).where(F.col("_raw").startswith("{"))
+    elements = _pages_of(pages, ARTICLE_SOURCE).select(
+        "crawl_id", "feed", "page", _typed_page(), F.posexplode(F.from_json("body", "array<string>")).alias("pos", "_raw")
+    )
+    typed = F.get(F.col("_page").try_cast("array<variant>"), F.col("pos"))
+    return elements.where(_is_object(typed)).drop("_page")
 
 
 def _forum_elements(pages: DataFrame) -> DataFrame:
     """The ``data.children[].data`` objects of each forum page as JSON text, as above."""
     children = F.from_json("body", "data struct<children: array<string>>")["data"]["children"]
-    return _pages_of(pages, FORUM_SOURCE).select(
-        "crawl_id", "feed", "page", F.posexplode(children).alias("pos", "_child")
-    ).select(
-        "crawl_id", "feed", "page", "pos", F.from_json("_child", "data string")["data"].alias("_raw")
-    ).where(F.col("_raw").startswith("{"))
+    elements = _pages_of(pages, FORUM_SOURCE).select(
+        "crawl_id", "feed", "page", _typed_page(), F.posexplode(children).alias("pos", "_child")
+    ).withColumn("_raw", F.from_json("_child", "data string")["data"])
+    typed = F.get(F.try_variant_get("_page", "$.data.children", "array<variant>"), F.col("pos"))
+    return elements.where(_is_object(F.try_variant_get(typed, "$.data", "variant"))).drop("_page", "_child")
 
 
 def _article_items(pages: DataFrame) -> DataFrame:
@@ -142,10 +155,15 @@ def _not_zero(*fields: str):
     return test
 
 
+def complete_article_items(pages: DataFrame) -> DataFrame:
+    """Article-API items of any type with a url and a publication time."""
+    items = require_non_empty(_article_items(pages), ["url", "published_at"])
+    return items.where(_not_zero("url", "published_at")).drop("_raw")
+
+
 def article_items_passing(pages: DataFrame, with_feed: bool = False) -> DataFrame:
     """Article-API items of type article with a url and a publication time."""
-    items = require_non_empty(filter_type(_article_items(pages)), ["url", "published_at"])
-    return items.where(_not_zero("url", "published_at")).drop("_raw", *([] if with_feed else ["feed"]))
+    return filter_type(complete_article_items(pages)).drop(*([] if with_feed else ["feed"]))
 
 
 def forum_items_passing(pages: DataFrame) -> DataFrame:

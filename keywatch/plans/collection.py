@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywatch.functions.html import extract_blog_page, extract_paragraphs
-from keywatch.operators import collectors, listings
+from keywatch.operators import collectors, listings, losses
 from keywatch.plans.settings import ARCHIVE_LAG_DAYS, AS_OF, COLLECTION_DAYS, MIN_CONTENT_LENGTH
 from keywatch.session import new_run_dir, use_utc
 from keywatch.sources.chunks import write_raw_chunks
@@ -48,7 +48,7 @@ def filter_article_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def require_non_empty_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed items of each source whose required fields are present and non-empty."""
     pages = _pages(spark, tables_dir)
-    articles = listings.require_non_empty(listings.parse_article_listing(pages), ["url", "published_at"])
+    articles = listings.complete_article_items(pages)
     blog = listings.require_non_empty(listings.parse_blog_archive_listing(pages), ["href"])
     forum = listings.forum_items_passing(pages)
     cols = ["crawl_id", "page", "pos"]
@@ -146,3 +146,10 @@ def land_raw_chunks(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int
         _pages(spark, tables_dir), _html(spark, tables_dir), as_of, days, lag, min_length
     )
     return write_raw_chunks(traced, f"{new_run_dir(spark, 'land_raw_chunks')}/landing")
+
+
+def collection_losses(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Listed items per source by what became of them: collected, or why not."""
+    return losses.collection_losses(
+        _pages(spark, tables_dir), _html(spark, tables_dir), as_of, COLLECTION_DAYS, ARCHIVE_LAG_DAYS, MIN_CONTENT_LENGTH
+    )

@@ -16,6 +16,7 @@ from keywatch.session import new_run_dir, use_utc
 from keywatch.sources.store import write_partitioned
 from keywatch.sources.tables import read_table, table_glob
 from keywatch.streaming import reports as stream_reports
+from keywatch.streaming.alerts import close_windows, open_closing_folder, run_alerts
 from keywatch.streaming.common import read_file_stream, run_to_end, start_batches
 from keywatch.streaming.enrichment import (
     enriched_stream,
@@ -122,3 +123,19 @@ def stream_latest_hit_per_category(spark: SparkSession, tables_dir: str, as_of=A
     )
     run_to_end(query)
     return spark.read.parquet(f"{run}/latest")
+
+
+def stream_threat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for categories that several posts of one day hit, raised as the
+    landed records stream in; a second run from the checkpoint raises those
+    of the windows still open at the end."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_threat_alerts")
+    closing, alerts = f"{run}/closing", f"{run}/alerts"
+    open_closing_folder(spark, closing)
+    lexicon = read_table(spark, tables_dir, "threat_terms")
+    arguments = (table_glob(tables_dir, "web_posts_raw"), closing, alerts, f"{run}/checkpoint", lexicon)
+    run_alerts(spark, *arguments, max_files_per_trigger=STREAM_FILES_PER_TRIGGER)
+    close_windows(spark, closing)
+    run_alerts(spark, *arguments, max_files_per_trigger=STREAM_FILES_PER_TRIGGER)
+    return spark.read.schema("category string, window_start timestamp, window_end timestamp, posts bigint").parquet(alerts)

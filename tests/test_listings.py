@@ -116,3 +116,21 @@ def test_a_bad_element_drops_alone_and_numbers_differ_from_text(spark):
     assert [row["pos"] for row in listings.article_items_passing(pages).collect()] == [0]
     counts = {row["field"]: row["empty_count"] for row in listings.audit_fields(pages).collect() if row["source"] == "articlehub"}
     assert counts["title"] == 0 and counts["url"] == 1
+
+
+def test_texts_are_never_items(spark):
+    body = [article(1, FRESH), json.dumps(article(2, FRESH)), 3, None, [article(4, FRESH)], article(5, FRESH)]
+    children = [forum(1, FRESH_EPOCH), json.dumps(forum(2, FRESH_EPOCH)), {"data": json.dumps({"id": "f3"})}, forum(4, FRESH_EPOCH)]
+    pages = spark.createDataFrame([
+        page(1, "articlehub", "latest", 1, json.dumps(body)),
+        page(2, "threadboard", "netsec", 1, json.dumps({"data": {"children": children}})),
+    ], LISTING_PAGE_SCHEMA)
+    assert [(r.pos, r.id) for r in listings.parse_article_listing(pages).collect()] == [(0, "1"), (5, "5")]
+    assert [(r.pos, r.id) for r in listings.parse_forum_listing(pages).collect()] == [(0, "f1"), (3, "f4")]
+
+
+def test_a_numeric_zero_is_an_empty_field(spark):
+    items = [article(1, FRESH), article(2, 0), article(3, FRESH, url=0), article(4, FRESH, url="0", type_of="podcast")]
+    pages = spark.createDataFrame([page(1, "articlehub", "latest", 1, json.dumps(items))], LISTING_PAGE_SCHEMA)
+    assert [r.pos for r in listings.complete_article_items(pages).collect()] == [0, 3]
+    assert [r.pos for r in listings.article_items_passing(pages).collect()] == [0]
