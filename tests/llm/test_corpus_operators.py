@@ -152,7 +152,7 @@ def test_lines_drop_near_copies_only(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     result = by_id(lines.dedup_lines(docs))
     assert result[0].text == texts[0] and result[2].text is None and result[3].text == ""
-    assert result[1].text == f"Own {VOCABULARY[3]} words stand here alone.\nshort one" and result[1].n_removed_lines == 1
+    assert result[1].text == f"Own {VOCABULARY[3]} words stand here alone." and result[1].n_removed_lines == 2
 
 
 def test_lines_with_replaced_words_are_all_found(spark):
@@ -164,7 +164,7 @@ def test_lines_with_replaced_words_are_all_found(spark):
             place, edit = chance.randrange(len(copy)), chance.randrange(3)
             copy[place : place + (edit != 0)] = [chance.choice(VOCABULARY)] if edit != 1 else []
         made += [line, copy]
-    usable = [at for at, line in enumerate(made) if len(line) >= lines.MIN_WORDS]
+    usable = [at for at, line in enumerate(made) if line]
     first = smallest_reachable(usable, lambda a, b: lines.similar(made[a], made[b]))
     docs = spark.createDataFrame([(at, " ".join(line)) for at, line in enumerate(made)], "doc_id long, text string")
     result = by_id(lines.dedup_lines(docs))
