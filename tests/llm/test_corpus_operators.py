@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -172,6 +173,23 @@ def test_lines_with_replaced_words_are_all_found(spark):
     assert sum(first[at] != at for at in usable) > 75
 
 
+def test_line_hashes_follow_the_words(monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK_BYTES", 64)  # so that words are hashed in many blocks
+    texts = [row[1].encode() for row in rows()[:22] if row[1] is not None] + [b"A-b c9\n\n , \nab C0\x0b", b"", b"x" * 300]
+    plain = bytes.maketrans(b"123456789" + bytes(range(65, 91)), b"000000000" + bytes(range(97, 123)))
+    expected = [
+        (at, number, tuple(line.split()))
+        for at, text in enumerate(texts)
+        for number, line in enumerate(text.translate(plain, string.punctuation.encode()).split(b"\n"))
+        if line.split()
+    ]
+    owners, numbers, ids, sizes, words = lines.hashed_lines(texts)
+    assert list(zip(owners, numbers, sizes)) == [(at, number, len(line)) for at, number, line in expected]
+    assert len(set(zip(ids.tolist(), (line for *_, line in expected)))) == len(set(ids.tolist())) == len({line for *_, line in expected})
+    flat = [word for *_, line in expected for word in line]
+    assert len(set(zip(words.tolist(), flat))) == len(set(words.tolist())) == len(set(flat))
+
+
 def test_language_with_a_short_reference_leaves_the_others_right():
     def made_up(letters, seed):
         return " ".join("".join(random.Random(seed * 1000 + at).choices(letters, k=5)) for at in range(300))
