@@ -18,9 +18,11 @@ OVERLAP = 3  # nearest clusters that each vector joins at first
 DEGREE = 24  # neighbours that a vector keeps in one shard
 SLACK = 0.1  # how far below the similarity the search goes on
 DETOUR = 1.2  # a neighbour is dropped if a kept one is this much nearer to it
-AUDITED = 200  # vectors whose links are counted by brute force
+AUDITED = 200  # vectors whose links are counted by brute force at a time
+AUDITED_LINKED = 50  # vectors with links that an audit looks for
+MAX_AUDITS = 16  # times that an audit draws vectors to find so many
 MIN_RECALL = 0.95
-MEMBER = "shard int, node long, copies long, home boolean, vector array<double>"
+MEMBER = "shard int, node long, copies long, shards array<int>, vector array<double>"
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -51,17 +53,18 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def shard_members(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
-    """Each vector under its nearest centre, its home, and under the next ones."""
+    """Each vector under each of its nearest centres, with the list of them."""
     shared = nodes.sparkSession.sparkContext.broadcast(centres)
 
     def batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             if batch.num_rows:
                 nearest = np.argsort(-(matrix(batch["vector"]) @ shared.value.T), axis=1, kind="stable")[:, :overlap]
-                for rank, shards in enumerate(nearest.T):
-                    home = pa.array(np.full(batch.num_rows, rank == 0))
-                    columns = [pa.array(shards.astype(np.int32)), batch["node"], batch["copies"], home, batch["vector"]]
-                    yield pa.RecordBatch.from_arrays(columns, ["shard", "node", "copies", "home", "vector"])
+                nearest = nearest.astype(np.int32)
+                joined = pa.array(list(nearest), pa.list_(pa.int32()))
+                for shards in nearest.T:
+                    columns = [pa.array(shards), batch["node"], batch["copies"], joined, batch["vector"]]
+                    yield pa.RecordBatch.from_arrays(columns, ["shard", "node", "copies", "shards", "vector"])
 
     return nodes.select("node", "copies", "vector").mapInArrow(batches, MEMBER)
 
@@ -133,11 +136,12 @@ def search_range(vectors: np.ndarray, near: list[np.ndarray], query: int, medoid
 
 
 def search_shards(members: DataFrame, graph: DataFrame) -> DataFrame:
-    """(node, n_links, near): for each vector at its home, its links and a node that connects it.
+    """(node, n_rows, n_nodes, near): for each vector of each shard, its links there and a node that connects it.
 
-    The links of all copies count, so n_links is the number of rows linked to
-    each row of the node. ``near`` joins all nodes that links within the shard
-    connect.
+    Two vectors may meet in several shards; only the first that both have
+    joined counts their link, for both. ``n_rows`` counts all copies, the
+    vector's own included, and ``n_nodes`` different vectors. ``near`` joins
+    all nodes that links within the shard connect.
     """
     lists = graph.groupBy("node").agg(F.collect_set("near").alias("neighbours"))
 
@@ -155,41 +159,53 @@ def search_shards(members: DataFrame, graph: DataFrame) -> DataFrame:
                     places = np.minimum(places, len(nodes) - 1)
                     near.append(places[nodes[places] == np.array(listed or [], np.int64)])
                 medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-                label, home = np.arange(len(nodes)), np.flatnonzero(own["home"].to_numpy(zero_copy_only=False))
-                counts = np.zeros(len(nodes), np.int64)
-                for query in home.tolist():
+                label, joined = np.arange(len(nodes)), matrix(own["shards"])
+                counts = np.zeros((2, len(nodes)), np.int64)
+                for query in range(len(nodes)):
                     found = search_range(vectors, near, query, medoid)
-                    counts[query] = copies[found].sum() - 1
-                    joined = np.unique(label[found])
-                    if len(joined) > 1:
-                        label[np.isin(label, joined)] = joined[0]
-                linked = np.flatnonzero((label != np.arange(len(nodes))) | np.isin(np.arange(len(nodes)), home))
-                links = pa.array(np.where(np.isin(linked, home), counts[linked], -1))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), links, pa.array(nodes[label[linked]])], ["node", "n_links", "near"])
+                    earlier = joined[query][joined[query] < shard]
+                    counted = found[~np.isin(joined[found], earlier).any(axis=1)]
+                    counts[:, query] = copies[counted].sum(), len(counted)
+                    labels = np.unique(label[found])
+                    if len(labels) > 1:
+                        label[np.isin(label, labels)] = labels[0]
+                columns = [nodes, *counts, nodes[label]]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["node", "n_rows", "n_nodes", "near"])
 
     dealt = members.join(lists, "node", "left").repartition("shard").sortWithinPartitions("shard")
-    return dealt.mapInArrow(batches, "node long, n_links long, near long")
+    return dealt.mapInArrow(batches, "node long, n_rows long, n_nodes long, near long")
 
 
 def audit(nodes: DataFrame, found: DataFrame) -> float:
-    """Share of the true links of ``AUDITED`` vectors that the search found, by brute force."""
-    drawn = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").toPandas()
-    if drawn.empty:
-        return 1.0
-    queries = nodes.sparkSession.sparkContext.broadcast(np.stack(drawn["vector"].to_list()))
+    """Share of the true links to other vectors that the search found, by brute force, averaged over vectors.
 
-    def batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            if batch.num_rows:
-                linked = (matrix(batch["vector"]) @ queries.value.T >= SIMILARITY).T @ batch["copies"].to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(linked))), pa.array(linked)], ["query", "links"])
+    Vectors are drawn until ``AUDITED_LINKED`` of them have links, at most
+    ``MAX_AUDITS`` times; if none has a link, the share is 1. Copies of a
+    vector are found without a search and don't count.
+    """
+    shares: list[float] = []
+    place, last = F.xxhash64("node"), -(1 << 63)
+    for _ in range(MAX_AUDITS):
+        if len(shares) >= AUDITED_LINKED:
+            break
+        drawn = nodes.select("node", "vector", place.alias("place")).where(F.col("place") > last).orderBy("place").limit(AUDITED).toPandas()
+        if drawn.empty:
+            break
+        last = int(drawn["place"].max())
+        queries = nodes.sparkSession.sparkContext.broadcast(np.stack(drawn["vector"].to_list()))
+
+        def batches(rows: Iterable[pa.RecordBatch], queries=queries) -> Iterator[pa.RecordBatch]:
+            for batch in rows:
+                if batch.num_rows:
+                    linked = (matrix(batch["vector"]) @ queries.value.T >= SIMILARITY).sum(axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(linked))), pa.array(linked)], ["query", "links"])
 
-    true = nodes.select("copies", "vector").mapInArrow(batches, "query long, links long").groupBy("query").agg(F.sum("links"))
-    true = dict(true.collect())
-    found = dict(found.where(F.col("node").isin(drawn["node"].tolist())).select("node", "n_links").collect())
-    links = [(true[at] - 1, found.get(node, 0)) for at, node in enumerate(drawn["node"].tolist())]
-    total = sum(count for count, _ in links)
-    return sum(min(pair) for pair in links) / total if total else 1.0
+        true = nodes.select("vector").mapInArrow(batches, "query long, links long").groupBy("query").agg(F.sum("links"))
+        true = dict(true.collect())
+        known = dict(found.where(F.col("node").isin(drawn["node"].tolist())).select("node", "n_nodes").collect())
+        pairs = [(true[at] - 1, known[node] - 1) for at, node in enumerate(drawn["node"].tolist())]
+        shares += [min(1.0, got / links) for links, got in pairs if links > 0]
+    return float(np.mean(shares)) if shares else 1.0
 
 
 def link_embeddings(embeddings: DataFrame) -> DataFrame:
@@ -201,14 +217,16 @@ def link_embeddings(embeddings: DataFrame) -> DataFrame:
     Equal vectors are searched for once and counted as often as they occur.
 
     Pairs are verified in double precision, so none is below the similarity;
-    some may be missed. The links of ``AUDITED`` vectors are counted by brute
-    force, and while fewer than ``MIN_RECALL`` of them were found, vectors join
-    twice as many clusters. Null, zero, non-finite and incomplete vectors and
-    vectors without an id link with nothing.
+    some may be missed. The links of some vectors are counted by brute force
+    (``audit``), and while fewer than ``MIN_RECALL`` of them were found, vectors
+    join twice as many clusters. Null, zero, non-finite and incomplete vectors,
+    vectors without an id and those of another length than most link with nothing.
     """
     tables = RunTables(embeddings.sparkSession, "embeddings")
     vectors = tables.write(unit_vectors(embeddings))
-    nodes = tables.write(vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    usable = vectors.where(F.size("vector") == (lengths.length if lengths else 0))
+    nodes = tables.write(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     count = nodes.count()
     centres = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(min(MAX_CENTRES, count // SHARD_VECTORS + 1))
     centres = np.array([row.vector for row in centres.select("vector").collect()]).reshape(-1, 1 if not count else len(nodes.first().vector))
@@ -216,12 +234,12 @@ def link_embeddings(embeddings: DataFrame) -> DataFrame:
     while True:
         members = tables.write(shard_members(nodes, centres, overlap))
         found = tables.write(search_shards(members, tables.write(graph_links(members).distinct())))
-        homes = found.where("n_links >= 0")
-        if overlap >= len(centres) or audit(nodes, homes) >= MIN_RECALL:
+        linked = tables.write(found.groupBy("node").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_nodes").alias("n_nodes")))
+        if overlap >= len(centres) or audit(nodes, linked) >= MIN_RECALL:
             break
         overlap *= 2
     groups = connected_components(tables, found.select(F.col("node").alias("a"), F.col("near").alias("b")))
-    named = homes.select("node", "n_links").join(groups, "node", "left")
+    named = linked.select("node", (F.col("n_rows") - 1).alias("n_links")).join(groups, "node", "left")
     named = named.select("node", "n_links", F.coalesce("component", "node").alias("component_id"))
     named = tables.write(nodes.join(named, "node").select("vector", "n_links", "component_id"))
     linked = tables.write(vectors.join(named, "vector").select(F.col("vec_id").alias("of"), "n_links", "component_id").distinct())

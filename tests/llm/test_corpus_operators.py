@@ -269,6 +269,22 @@ def test_embeddings_equal_brute_force(spark):
     assert all(result[at].n_links == 0 and result[at].kept for at in range(len(vectors), len(table)))
 
 
+def test_links_across_many_clusters_count_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD_VECTORS", 100)
+    draw = np.random.default_rng(7)  # made-up vectors, half of them in isolated pairs
+    base = draw.normal(size=(1000, 16))
+    vectors = np.concatenate([base, base[:500] + draw.normal(size=(500, 16)) * 0.25])
+    table = [(at, vector) for at, vector in enumerate([*vectors.tolist(), [1.0, 2.0], [1.0, 2.0]])]
+    result = {row.vec_id: row for row in embeddings.link_embeddings(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+    found = np.array([result[at].n_links for at in range(len(unit))])
+    assert (found <= linked.sum(axis=1)).all() and found.sum() >= 0.95 * linked.sum() > 300
+    alone = [(a, b) for a, b in np.argwhere(linked) if linked[a].sum() == linked[b].sum() == 1]
+    assert all(found[a] == found[b] for a, b in alone)
+    assert [(result[at].n_links, result[at].kept) for at in (1500, 1501)] == [(0, True)] * 2
+
+
 OPERATORS = {
     "search": lambda docs, labels, benchmark: search.search_documents(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),
     "sharding": lambda docs, labels, benchmark: sharding.shuffle_into_shards(docs),
