@@ -156,6 +156,12 @@ def test_lines_drop_near_copies_only(spark):
     assert result[1].text == f"Own {VOCABULARY[3]} words stand here alone." and result[1].n_removed_lines == 2
 
 
+def test_line_counts_leave_columns_of_that_name_alone(spark):
+    docs = spark.createDataFrame([(1, "a b\na b", "own")], "doc_id long, text string, n_removed_lines string")
+    assert [tuple(row) for row in lines.dedup_lines(docs, count_column=None).collect()] == [(1, "a b", "own")]
+    assert [tuple(row) for row in lines.dedup_lines(docs).collect()] == [(1, "a b", 1)]
+
+
 def test_lines_with_replaced_words_are_all_found(spark):
     chance, made = random.Random(5), []  # made-up lines, each with an edited copy
     for at in range(150):
