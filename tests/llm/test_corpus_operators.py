@@ -179,6 +179,16 @@ def test_lines_with_replaced_words_are_all_found(spark):
     assert sum(first[at] != at for at in usable) > 75
 
 
+def test_all_words_of_all_lines_are_counted(spark):
+    texts = [row[:2] for row in rows() if row[1]] * 40 + [(-1, "often " * 40_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("text"))
+    levels, common = lines.word_levels(lines.line_rows(docs.repartition(5)))
+    words = lines.hashed_lines([text.encode() for _, text in texts])[-1]
+    counts = np.bincount(words % lines.WORD_SLOTS, minlength=lines.WORD_SLOTS)
+    assert (levels == (6 * np.log2(counts + 1)).astype(int)).all()
+    assert (common == (counts > max(1, lines.COMMON * len(words)))).all() and common.any()
+
+
 def test_line_hashes_follow_the_words(monkeypatch):
     monkeypatch.setattr(lines, "BLOCK_BYTES", 64)  # so that words are hashed in many blocks
     texts = [row[1].encode() for row in rows()[:22] if row[1] is not None] + [b"A-b c9\n\n , \nab C0\x0b", b"", b"x" * 300]
