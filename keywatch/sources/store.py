@@ -1,6 +1,7 @@
 """Table writes: whole-table overwrite, the date-partitioned posts table, and
 an upsert that appends new keys and rewrites only the date partitions that
-hold replaced keys.
+hold replaced keys; and tables that keep their loads apart, for many loads in
+a row, each of which replaces keys of most dates.
 
 The upsert works on plain Parquet with Spark's dynamic partition overwrite,
 so it is single-writer and not atomic: a reader may see a half-replaced set
@@ -16,10 +17,12 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMN = "event_date"
+LOAD_COLUMN = "load"
 # Hive's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,10 +53,26 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str = PARTITIO
     _spread(df, partition_column).write.mode(mode).partitionBy(partition_column).parquet(path)
 
 
+def append_load(df: DataFrame, path: str, load: str) -> None:
+    """Merge ``df`` into a table that keeps its loads apart, by writing nothing but ``df``.
+
+    The rows of a key's last load, in the order of the loads' names, replace
+    all earlier ones when ``latest_rows`` reads the table.
+    """
+    df.write.parquet(f"{path}/{LOAD_COLUMN}={load}")
+
+
+def latest_rows(spark: SparkSession, path: str, schema: StructType, key: str = "id") -> DataFrame:
+    """The rows of a table written by ``append_load`` that no later load replaced."""
+    loads = spark.read.schema(StructType([*schema.fields, StructField(LOAD_COLUMN, StringType())])).parquet(path)
+    newest = loads.groupBy(F.col(key).alias("_key")).agg(F.max(LOAD_COLUMN).alias("_newest"))
+    current = F.col(key).eqNullSafe(F.col("_key")) & (F.col(LOAD_COLUMN) == F.col("_newest"))
+    return loads.join(newest, current, "left_semi").select(*schema.names)
+
+
 def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str,
                      key: str = "id", partition_column: str = PARTITION_COLUMN,
-                     stage_batch: bool = True, exists: bool | None = None,
-                     known: dict | None = None) -> dict:
+                     stage_batch: bool = True, exists: bool | None = None) -> dict:
     """Create the partitioned table at ``path`` from ``batch`` when absent,
     else merge ``batch`` into it on ``key``, replacing every row of a key
     the batch holds (whole rows; a key may have several rows).
@@ -71,10 +90,8 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
 
     ``batch`` is itself staged first unless ``stage_batch`` is off (for a
     batch that is cheap to recompute). ``exists`` skips the existence check
-    when the caller knows whether the table is there, and ``known`` (batch
-    ``rows``, ``replaced`` rows and their ``old`` partition values) skips
-    the job that finds them. Returns counts of batch rows, rows replaced and
-    the difference.
+    when the caller knows whether the table is there. Returns counts of batch
+    rows, rows replaced and the difference.
     """
     if stage_batch:
         staged_batch = f"{staging_dir}/batch-{uuid.uuid4().hex[:8]}"
@@ -92,23 +109,20 @@ def create_or_upsert(spark: SparkSession, path: str, batch: DataFrame, staging_d
 
     target = spark.read.schema(batch.schema).parquet(path)
     batch_keys = batch.select(key).distinct()
-    if known is not None:
-        rows, replaced, old_dates = known["rows"], known["replaced"], set(known["old"])
-    else:
-        # One small job: the batch's row count and the partitions holding
-        # rows of its keys. Only the key and partition columns of the table
-        # are read; adaptive execution broadcasts the batch keys when small.
-        old = target.select(key, partition_column).join(batch_keys, key, "left_semi")
-        dated = (
-            batch.select(partition_column, F.lit(True).alias("_new"))
-            .unionByName(old.select(partition_column, F.lit(False).alias("_new")))
-            .groupBy(partition_column, "_new")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .collect()
-        )
-        rows = sum(r["rows"] for r in dated if r["_new"])
-        replaced = sum(r["rows"] for r in dated if not r["_new"])
-        old_dates = {r[partition_column] for r in dated if not r["_new"]}
+    # One small job: the batch's row count and the partitions holding
+    # rows of its keys. Only the key and partition columns of the table
+    # are read; adaptive execution broadcasts the batch keys when small.
+    old = target.select(key, partition_column).join(batch_keys, key, "left_semi")
+    dated = (
+        batch.select(partition_column, F.lit(True).alias("_new"))
+        .unionByName(old.select(partition_column, F.lit(False).alias("_new")))
+        .groupBy(partition_column, "_new")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .collect()
+    )
+    rows = sum(r["rows"] for r in dated if r["_new"])
+    replaced = sum(r["rows"] for r in dated if not r["_new"])
+    old_dates = {r[partition_column] for r in dated if not r["_new"]}
     if rows == 0:
         return {"rows": 0, "new": 0, "replaced": 0}
 

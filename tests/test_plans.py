@@ -91,6 +91,21 @@ def test_upsert_leaves_untouched_dates_alone(spark):
     assert {r.content for r in spark.read.parquet(f"{run}/posts").where("id = 'p2'").collect()} == {"new"}
 
 
+def test_landing_days_write_only_their_own_posts(spark, tables_root):
+    from keywatch.schemas import POST_SCHEMA
+    from keywatch.session import new_run_dir
+    from keywatch.sources.store import latest_rows
+
+    tables, run = f"{tables_root}/sf0.001", new_run_dir(spark, "test_landing_days")
+    days = posts.load_landing_days(spark, tables, run).collect()
+    stored = spark.read.parquet(f"{tables}/post_store.parquet").count()
+    assert spark.read.parquet(f"{run}/posts").count() == stored + sum(day.rows_loaded for day in days)
+    expected = sorted(map(str, posts.ingest_raw_posts(spark, tables).collect()))
+    by_date = spark.read.schema(POST_SCHEMA).parquet(f"{run}/posts_by_date")
+    for table in (latest_rows(spark, f"{run}/posts", POST_SCHEMA), by_date):
+        assert sorted(map(str, table.collect())) == expected
+
+
 def test_each_article_page_is_parsed_once(spark, tables_root):
     from keywatch.plans import collection
 
