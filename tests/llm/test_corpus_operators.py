@@ -189,6 +189,21 @@ def test_all_words_of_all_lines_are_counted(spark):
     assert (common == (counts > max(1, lines.COMMON * len(words)))).all() and common.any()
 
 
+def test_only_the_lines_asked_for_are_read_again(spark):
+    texts = [(1, b"one two\nthree\n\nfour five six", [0, 3]), (2, b"seven", [0, 9]), (3, None, [0])]
+    found = lines.line_words(spark.createDataFrame(texts, "doc_id long, text binary, lines array<int>"), lambda text: text)
+    *_, ids, sizes, _ = lines.hashed_lines([b"one two\nfour five six\nseven"])
+    assert {row.node: len(row.words) // 4 for row in found.collect()} == dict(zip(ids.tolist(), sizes.tolist()))
+
+
+def test_near_lines_go_where_candidates_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BROADCAST_LINES", 0)
+    texts = ["own words\n" + " ".join(VOCABULARY[:12]), " ".join([*VOCABULARY[:11], "other"]), None]
+    texts.append("filler " * 3000)  # among so many words, one that comes twice is not common
+    result = by_id(lines.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [result[at].text for at in range(4)] == [texts[0], "", None, texts[3]]
+
+
 def test_line_hashes_follow_the_words(monkeypatch):
     monkeypatch.setattr(lines, "BLOCK_BYTES", 64)  # so that words are hashed in many blocks
     texts = [row[1].encode() for row in rows()[:22] if row[1] is not None] + [b"A-b c9\n\n , \nab C0\x0b", b"", b"x" * 300]
