@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -266,6 +267,16 @@ def test_toxicity_is_learned_and_reads_clauses(spark):
     assert grammar.score("they kill time") == 0 < grammar.score("i will kill you. you kill")
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark):
+    # Made-up documents; "gronk" stands for an insult that only three of 32,000 labelled texts hold.
+    rare = [at for at in range(40_000) if zlib.crc32(str(at).encode()) % 5][4000:25_000:10_000]
+    text = F.concat(F.lit("text "), "doc_id", F.when(F.col("doc_id").isin(rare), " you gronk").otherwise(""))
+    docs = spark.range(40_000).toDF("doc_id").withColumn("text", text)
+    marks = docs.select("doc_id", F.col("text").contains("gronk").cast("int").alias("toxic"))
+    scores = by_id(toxicity.toxicity_scores(docs, marks).where(F.col("doc_id").isin([*rare, 0])))
+    assert all(scores[at].score > scores[0].score for at in rare)
+
+
 def test_languages_are_told_apart(spark):
     other = str.maketrans("aeioulrn", "ouaieszt")
     texts = [(at, prose(at, 80) if at % 2 else prose(at, 80).translate(other), "aa" if at % 2 else "bb") for at in range(60)]
