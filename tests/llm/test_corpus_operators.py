@@ -190,6 +190,15 @@ def test_all_words_of_all_lines_are_counted(spark):
     assert (common == (counts > max(1, lines.COMMON * len(words)))).all() and common.any()
 
 
+def test_slots_of_word_pairs_follow_the_number_of_lines(spark, monkeypatch):
+    sizes = []
+    pairs = lines.leading_pairs
+    monkeypatch.setattr(lines, "leading_pairs", lambda *given: sizes.append(pairs(*given)) or sizes[-1])
+    texts = [(1, " ".join(VOCABULARY)), (2, " ".join(VOCABULARY[1:])), (3, "filler " * 3000)]  # so that no word of two is common
+    assert by_id(lines.dedup_lines(spark.createDataFrame(texts, "doc_id long, text string")))[2].text == ""
+    assert sizes[0].any() and sizes[0].nbytes < 1000
+
+
 def test_only_the_lines_asked_for_are_read_again(spark):
     texts = [(1, b"one two\nthree\n\nfour five six", [0, 3]), (2, b"seven", [0, 9]), (3, None, [0])]
     found = lines.line_words(spark.createDataFrame(texts, "doc_id long, text binary, lines array<int>"), lambda text: text)
