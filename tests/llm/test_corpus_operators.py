@@ -29,6 +29,7 @@ from keywatch.llm import (
     tokens,
     toxicity,
 )
+from keywatch.llm.tables import smallest_reached
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, lines int, size int"
 VOCABULARY = [a + b for a in ("ba", "ne", "lo", "tri", "sko", "ul") for b in ("ra", "min", "dos", "ep", "va", "lit", "qu")]
@@ -256,6 +257,24 @@ def test_line_edit_distance():
         assert lines.edit_distance(a, b) == table(a, b)
 
 
+def test_links_lead_to_the_smallest_node():
+    draw = random.Random(3)
+    links = [(draw.randrange(300), draw.randrange(300)) for _ in range(140)]
+    near = set(links) | {(b, a) for a, b in links}
+    expected = smallest_reachable(range(300), lambda a, b: (a, b) in near)
+    nodes, smallest = smallest_reached(*np.array(links).T)
+    assert dict(zip(nodes.tolist(), smallest.tolist())) == {at: to for at, to in expected.items() if at != to}
+
+
+def test_lines_of_like_length_meet_once():
+    draw = random.Random(4)
+    made = sorted((draw.randrange(6), draw.randint(1, 40)) for _ in range(200))
+    groups, sizes = np.array(made).T
+    met = [pair for one, other in lines.pairs_of_like_length(groups, sizes) for pair in zip(one.tolist(), other.tolist())]
+    pairs = [(a, b) for b in range(200) for a in range(b) if groups[a] == groups[b]]
+    assert sorted(met) == sorted((a, b) for a, b in pairs if sizes[b] - sizes[a] <= lines.allowed_edits(sizes[b]))
+
+
 def test_benchmark_items_are_found_with_edits(spark, benchmark):
     item = prose(2, 60)[:150]
     edited = item[:40] + "X" + item[41:90] + item[93:]
