@@ -257,6 +257,18 @@ def test_line_edit_distance():
         assert lines.edit_distance(a, b) == table(a, b)
 
 
+def test_texts_are_not_shuffled_to_remove_lines(spark, tmp_path):
+    def line(seed):
+        return " ".join(random.Random(seed).choices(VOCABULARY, k=12))
+
+    texts = [(at, f"{line(at % 40)}\n\n--\n{line(1000 + at)}") for at in range(400)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    found = lines.dedup_lines(spark.read.parquet(f"{tmp_path}/docs"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    result = by_id(found)
+    assert {at: result[at].text for at, _ in texts} == {at: text if at < 40 else f"\n--\n{line(1000 + at)}" for at, text in texts}
+
+
 def test_links_lead_to_the_smallest_node():
     draw = random.Random(3)
     links = [(draw.randrange(300), draw.randrange(300)) for _ in range(140)]
